@@ -76,7 +76,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, dict):
@@ -87,32 +87,14 @@ def _norm(v):
 
 
 def rows_of_spark(df) -> list[tuple]:
-    pdf = df.toPandas()
-    out = []
-    for rec in pdf.itertuples(index=False):
-        out.append(tuple(_norm(None if _isnull(v) else _py(v)) for v in rec))
-    return out
-
-
-def _isnull(v):
-    try:
-        return v is None or (not isinstance(v, (list, tuple, dict)) and v != v and not isinstance(v, float))
-    except Exception:
-        return False
+    return [tuple(_norm(_py(v)) for v in r) for r in df.collect()]
 
 
 def _py(v):
-    import numpy as np
-    import pandas as pd
-
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if isinstance(v, np.generic):
-        return v.item()
-    if isinstance(v, np.ndarray):
+    if hasattr(v, "asDict"):
+        return tuple(_py(x) for x in v)
+    if isinstance(v, list):
         return [_py(x) for x in v]
-    if v is pd.NaT:
-        return None
     return v
 
 
@@ -123,12 +105,22 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
 
 def assert_same_rows(spark_rows, duck_rows, ordered=False):
     assert len(spark_rows) == len(duck_rows), f"row count {len(spark_rows)} != {len(duck_rows)}"
-    a = spark_rows if ordered else sorted(spark_rows, key=repr)
-    b = duck_rows if ordered else sorted(duck_rows, key=repr)
+    a = spark_rows if ordered else sorted(spark_rows, key=_sort_key)
+    b = duck_rows if ordered else sorted(duck_rows, key=_sort_key)
     for x, y in zip(a, b):
         assert _close(x, y), f"\nspark: {x}\nduck:  {y}"
 
 
+def _sort_key(row):
+    def k(v):
+        if isinstance(v, float):
+            return f"{v:.4f}"
+        if isinstance(v, tuple):
+            return tuple(k(x) for x in v)
+        return v
+    return repr(tuple(k(v) for v in row))
+
+
 def _close(x, y):
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))

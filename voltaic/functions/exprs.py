@@ -32,17 +32,19 @@ def col(c) -> Column:
 
 
 def round_half_away(c, digits: int = 0) -> Column:
-    """Round half away from zero: ``sign(x) * floor(|x| * 10^d + 0.5) / 10^d``.
-
-    Spark's ``round`` rounds the shortest decimal text of a double, which
-    disagrees with other engines on values such as 1.005.  This form scales,
-    adds one half and floors in binary floating point, the same arithmetic a
-    SQL engine's ``round`` performs, so results agree bit for bit.  NULL and
+    """Round half away from zero: ``sign(x) * floor(|x| * 10^d + 0.5 + 1e-7) / 10^d``.
+
+    Values such as interpolated quartiles of 4-dp readings land exactly on a
+    rounding tie in decimal, but a floating-point engine computes them a hair
+    above or below it depending on its order of operations.  The 1e-7 nudge
+    (in units of the last kept digit) resolves such ties away from zero, as
+    their decimal value demands, whatever the engine; genuine values that
+    close below a tie do not occur with inputs of a few decimals.  NULL and
     NaN pass through.
     """
     x = col(c).cast("double")
     m = float(10**digits)
-    scaled = F.floor(F.abs(x) * F.lit(m) + F.lit(0.5)).cast("double")
+    scaled = F.floor(F.abs(x) * F.lit(m) + F.lit(0.5 + 1e-7)).cast("double")
     out = F.signum(x) * scaled / F.lit(m)
     return F.when(F.isnan(x), x).otherwise(out)
 

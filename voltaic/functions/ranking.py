@@ -44,14 +44,16 @@ def number_globally(df: DataFrame, order: list[Column], rn_col: str = "_rn") ->
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     # one row per partition: bounded by the partition count, safe to broadcast
     numbered = sorted_df.withColumn("_pid", pid).join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-    return numbered.withColumn(rn_col, F.col("_off") + F.bitwise_and(F.col("_mid"), F.lit(_MASK)) + 1).drop(
+    return numbered.withColumn(rn_col, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_MASK)) + 1).drop(
         "_mid", "_pid", "_off"
     )
 
 
 def rank_from_numbers(df: DataFrame, tie_cols: list[str], rn_col: str, rank_col: str) -> DataFrame:
     """``rank()``: the first row number among rows equal on ``tie_cols`` (NULLs equal)."""
-    firsts = df.groupBy(*tie_cols).agg(F.min(rn_col).alias(rank_col))
-    cond = [df[c].eqNullSafe(firsts[c]) for c in tie_cols]
-    joined = df.join(firsts, cond, "inner")
-    return joined.select(*[df[c] for c in df.columns], firsts[rank_col].cast("int").alias(rank_col))
+    renamed = [f"_tie{i}" for i in range(len(tie_cols))]
+    firsts = df.groupBy(*[F.col(c).alias(r) for c, r in zip(tie_cols, renamed)]).agg(
+        F.min(rn_col).cast("int").alias(rank_col)
+    )
+    cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(tie_cols, renamed)]
+    return df.join(firsts, cond, "inner").drop(*renamed)

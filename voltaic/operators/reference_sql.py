@@ -31,7 +31,7 @@ def available() -> list[str]:
 def _expand_rha(sql: str) -> str:
     """Expand ``rha(x, d)`` (round half away from zero) into plain SQL.
 
-    ``sign(x) * floor(abs(x) * 10^d + 0.5) / 10^d``, the same arithmetic as
+    ``sign(x) * floor(abs(x) * 10^d + 0.5 + 1e-7) / 10^d``, the same arithmetic as
     ``functions.exprs.round_half_away``.
     """
     out, i = [], 0
@@ -58,7 +58,7 @@ def _expand_rha(sql: str) -> str:
         digits = int(sql[comma + 1:k - 1].strip())
         m = f"{10 ** digits}.0"
         out.append(sql[i:j])
-        out.append(f"(sign(({arg})) * floor(abs(({arg})) * {m} + 0.5) / {m})")
+        out.append(f"(sign(({arg})) * floor(abs(({arg})) * {m} + 0.5000001) / {m})")
         i = k
 
 
