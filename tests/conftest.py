@@ -80,7 +80,7 @@ def _norm(v):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -92,7 +92,9 @@ def rows_of_spark(df) -> list[tuple]:
 
 def _py(v):
     if hasattr(v, "asDict"):
-        return tuple(_py(x) for x in v)
+        return {k: _py(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _py(x) for k, x in v.items()}
     if isinstance(v, list):
         return [_py(x) for x in v]
     return v

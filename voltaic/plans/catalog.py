@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaic.operators import analytics, marts, quality
+from voltaic.operators import analytics, features, health, marts, quality, summaries
 from voltaic.plans.inputs import Inputs
 
 # --- cleaning and audits ----------------------------------------------------
@@ -126,3 +126,175 @@ def hourly_demand_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def battery_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return marts.battery_revenue_ranking(i.swaps(), i.batteries())
+
+
+# --- features, profiles and listings ------------------------------------------
+
+
+def battery_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.battery_features(Inputs(spark, data_dir).batteries()).select(
+        "battery_id", "age_days", "soh_category", "degradation_rate", "estimated_remaining_cycles"
+    )
+
+
+def station_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.station_features(Inputs(spark, data_dir).stations()).select(
+        "station_id", "utilization_rate", "utilization_tier", "available_capacity"
+    )
+
+
+def swap_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.swap_features(Inputs(spark, data_dir).swaps()).select(
+        "event_id", "hour", "day_of_week", "month", "quarter", "week", "swap_date", "is_weekend", "is_peak_hour",
+        "revenue_per_kwh", "station_daily_swaps",
+    )
+
+
+def battery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.battery_profile(Inputs(spark, data_dir).batteries())
+
+
+def station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.station_profile(Inputs(spark, data_dir).first_stations())
+
+
+def swap_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.swap_flags(Inputs(spark, data_dir).swaps())
+
+
+def vehicle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.vehicle_segments(Inputs(spark, data_dir).vehicles())
+
+
+def critical_batteries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.critical_batteries(Inputs(spark, data_dir).batteries())
+
+
+def high_risk_batteries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.high_risk_batteries(Inputs(spark, data_dir).batteries())
+
+
+def degradation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.degradation_candidates(Inputs(spark, data_dir).batteries())
+
+
+def low_inventory_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.low_inventory_stations(Inputs(spark, data_dir).stations())
+
+
+def vehicle_swap_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.vehicle_swap_history(Inputs(spark, data_dir).swaps())
+
+
+def recent_anomalous_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.recent_anomalous_swaps(Inputs(spark, data_dir).swaps())
+
+
+def station_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.station_map_layer(quality.enrich_stations(Inputs(spark, data_dir).stations()))
+
+
+# --- dashboard summaries ---------------------------------------------------------
+
+
+def daily_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.daily_swaps(Inputs(spark, data_dir).raw_plain("swap_events"))
+
+
+def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return summaries.overview_kpis(
+        summaries.daily_swaps(i.raw_plain("swap_events")), i.batteries(), quality.enrich_stations(i.stations())
+    )
+
+
+def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.daily_moving_average(summaries.daily_swaps(Inputs(spark, data_dir).raw_plain("swap_events")))
+
+
+def hourly_demand_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.hourly_demand_index(Inputs(spark, data_dir).swaps())
+
+
+def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.city_summary(quality.enrich_stations(Inputs(spark, data_dir).stations()))
+
+
+def soh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.soh_bands(Inputs(spark, data_dir).batteries())
+
+
+def soh_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.soh_histogram(Inputs(spark, data_dir).batteries())
+
+
+def anomaly_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.anomaly_score_histogram(Inputs(spark, data_dir).stored("anomaly_records"))
+
+
+def soh_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.soh_box_stats(Inputs(spark, data_dir).batteries())
+
+
+def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return summaries.category_counts(i.batteries(), i.stations(), i.stored("anomaly_records"))
+
+
+def soh_cycle_trendline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.soh_cycle_trendline(Inputs(spark, data_dir).batteries())
+
+
+def top_stations_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.top_stations_by_revenue(quality.enrich_stations(Inputs(spark, data_dir).stations()))
+
+
+def batteries_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.batteries_per_station(Inputs(spark, data_dir).batteries())
+
+
+def swap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.swap_counts(Inputs(spark, data_dir).swaps())
+
+
+def station_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.station_network_summary(Inputs(spark, data_dir).stations())
+
+
+def cohort_soh_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.cohort_soh_quantiles_approx(Inputs(spark, data_dir).batteries())
+
+
+# --- battery health -----------------------------------------------------------------
+
+
+def modelled_soh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.modelled_soh(Inputs(spark, data_dir).batteries())
+
+
+def thermal_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.thermal_stress(Inputs(spark, data_dir).batteries())
+
+
+def replacement_risk_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.replacement_risk_points(Inputs(spark, data_dir).batteries())
+
+
+def replacement_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.replacement_risk_factors(Inputs(spark, data_dir).batteries())
+
+
+def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.degradation_trend(Inputs(spark, data_dir).stored("battery_readings"))
+
+
+def lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.lifecycle_report(Inputs(spark, data_dir).batteries())
+
+
+def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.health_report(Inputs(spark, data_dir).batteries())
+
+
+def fleet_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.fleet_health_summary(Inputs(spark, data_dir).batteries())
