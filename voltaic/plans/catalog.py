@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaic.operators import analytics, features, health, marts, quality, summaries
+from voltaic.operators import analytics, features, forecast, health, marts, quality, summaries
 from voltaic.plans.inputs import Inputs
 
 # --- cleaning and audits ----------------------------------------------------
@@ -298,3 +298,47 @@ def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.fleet_health_summary(Inputs(spark, data_dir).batteries())
+
+
+# --- demand forecasting ----------------------------------------------------------
+
+
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return forecast.demand_series(i.swaps(), i.stations())
+
+
+def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _series(spark, data_dir)
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.calendar_features(_series(spark, data_dir))
+
+
+def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.lag_rolling_features(_series(spark, data_dir))
+
+
+def ewm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.ewm_features(_series(spark, data_dir))
+
+
+def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.time_series_folds(forecast.lag_rolling_features(_series(spark, data_dir)))
+
+
+def backtest_metrics_lag7(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.lag7_backtest(forecast.feature_rows(_series(spark, data_dir)))
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_demand(_series(spark, data_dir))
+
+
+def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.backtest_metrics(forecast.forecast_demand(_series(spark, data_dir)))
+
+
+def network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.network_forecast(Inputs(spark, data_dir).stored("daily_demand_forecasts"))
