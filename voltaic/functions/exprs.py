@@ -76,6 +76,11 @@ def is_peak_hour(hour) -> Column:
     return h.between(7, 10) | h.between(17, 20)
 
 
+def hour_peak_flag(hour) -> Column:
+    """1 in peak hours, else 0."""
+    return F.when(is_peak_hour(hour), 1).otherwise(0)
+
+
 def soh_category(soh) -> Column:
     """SOH band: End-of-Life < 0.60 <= Degraded < 0.70 <= Fair < 0.80 <= Good < 0.90 <= Excellent."""
     s = col(soh)

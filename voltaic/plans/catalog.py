@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaic.operators import analytics, features, forecast, health, marts, quality, summaries
+from voltaic.operators import analytics, anomaly, features, forecast, health, marts, quality, summaries
 from voltaic.plans.inputs import Inputs
 
 # --- cleaning and audits ----------------------------------------------------
@@ -342,3 +342,35 @@ def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.network_forecast(Inputs(spark, data_dir).stored("daily_demand_forecasts"))
+
+
+# --- anomaly detection --------------------------------------------------------------
+
+
+def battery_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.battery_anomaly_features(Inputs(spark, data_dir).batteries())
+
+
+def swap_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.swap_anomaly_features(Inputs(spark, data_dir).swaps())
+
+
+def battery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.battery_anomalies(Inputs(spark, data_dir).batteries())
+
+
+def swap_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.swap_anomalies(Inputs(spark, data_dir).swaps())
+
+
+def station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.station_anomalies(Inputs(spark, data_dir).first_stations())
+
+
+def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return anomaly.anomaly_report(i.batteries(), i.swaps(), i.first_stations())
+
+
+def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.top_anomalies(Inputs(spark, data_dir).stored("anomaly_records"))
