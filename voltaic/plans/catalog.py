@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltaic.operators import analytics, anomaly, features, forecast, health, marts, quality, summaries
+from voltaic.operators import analytics, anomaly, features, forecast, health, marts, quality, rebalance, summaries
 from voltaic.plans.inputs import Inputs
 
 # --- cleaning and audits ----------------------------------------------------
@@ -374,3 +374,36 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.top_anomalies(Inputs(spark, data_dir).stored("anomaly_records"))
+
+
+# --- rebalancing -----------------------------------------------------------------------
+
+
+def _balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return rebalance.station_balance(i.stations(), rebalance.expected_demand(i.stored("daily_demand_forecasts")))
+
+
+def station_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _balance(spark, data_dir)
+
+
+def transfer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebalance.transfer_candidates(_balance(spark, data_dir))
+
+
+def optimal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebalance.optimal_transfers(_balance(spark, data_dir))[0]
+
+
+def greedy_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebalance.greedy_transfers(_balance(spark, data_dir))
+
+
+def prioritize_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    balance = _balance(spark, data_dir)
+    return rebalance.prioritize_transfers(rebalance.greedy_transfers(balance), balance)
+
+
+def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebalance.transfer_summary(Inputs(spark, data_dir).stored("inventory_transfers"), _balance(spark, data_dir))
