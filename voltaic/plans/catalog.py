@@ -9,10 +9,35 @@ UTC).  Jobs that write (ETL, exports, refreshes, stores, streams) write under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
 
-from voltaic.operators import analytics, anomaly, features, forecast, health, marts, quality, rebalance, summaries
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from voltaic.operators import (
+    analytics,
+    anomaly,
+    features,
+    forecast,
+    health,
+    marts,
+    planning,
+    quality,
+    rebalance,
+    summaries,
+)
+from voltaic.plans import etl, refresh, report, runs
 from voltaic.plans.inputs import Inputs
+from voltaic.session import output_root
+from voltaic.sources import writers
+from voltaic.streaming import swaps as swap_stream
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Output folder of one job over one data folder, under the session's shared output root."""
+    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return f"{output_root(spark)}/{job}/{tag}"
 
 # --- cleaning and audits ----------------------------------------------------
 
@@ -407,3 +432,93 @@ def prioritize_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalance.transfer_summary(Inputs(spark, data_dir).stored("inventory_transfers"), _balance(spark, data_dir))
+
+
+# --- what-if planning -------------------------------------------------------------------
+
+
+def expansion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return planning.expansion_impact(i.stored("what_if_scenarios"), i.swaps(), i.stations())
+
+
+def demand_shock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return planning.demand_shock_impact(i.stored("what_if_scenarios"), i.swaps(), i.stations())
+
+
+def retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return planning.retirement_impact(i.stored("what_if_scenarios"), i.batteries(), i.swaps(), i.stations())
+
+
+# --- jobs that write ------------------------------------------------------------------
+
+
+def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.run_etl(spark, data_dir, job_dir(spark, "etl", data_dir))
+
+
+def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    tables = {
+        "stations": i.stations(),
+        "batteries": i.batteries(),
+        "vehicles": i.vehicles(),
+        "swap_events": i.swaps().withColumn("swap_date", F.to_date("timestamp")),
+    }
+    return writers.export_parquet(tables, job_dir(spark, "export", data_dir), {"swap_events": ["swap_date"]})
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return refresh.refresh_marts(spark, i.swaps(), i.stations(), i.batteries(), job_dir(spark, "marts", data_dir))
+
+
+def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return runs.demand_forecast_run(spark, i.swaps(), i.stations(), job_dir(spark, "store", data_dir))
+
+
+def anomaly_scan_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return runs.anomaly_scan_run(spark, i.batteries(), i.swaps(), i.stations(), job_dir(spark, "store", data_dir))
+
+
+def rebalancing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return runs.rebalancing_run(spark, i.stations(), i.stored("daily_demand_forecasts"), job_dir(spark, "store", data_dir))
+
+
+def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return report.report_tables(
+        spark, i.swaps(), i.batteries(), i.stations(), i.stored("daily_demand_forecasts"),
+        job_dir(spark, "report", data_dir),
+    )
+
+
+def apply_health_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return runs.apply_health_readings_job(
+        spark, i.batteries(), i.stored("battery_readings"), job_dir(spark, "batteries_readings", data_dir)
+    )
+
+
+def swap_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = job_dir(spark, "stream", data_dir)
+    swap_stream.ingest_swap_stream(
+        spark, f"{data_dir.rstrip('/')}/swap_events.parquet", f"{base}/clean_events", f"{base}/_checkpoints/ingest"
+    )
+    return swap_stream.read_ingested(spark, f"{base}/clean_events")
+
+
+def stream_station_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = job_dir(spark, "stream", data_dir)
+    swap_stream.ingest_swap_stream(
+        spark, f"{data_dir.rstrip('/')}/swap_events.parquet", f"{base}/clean_events", f"{base}/_checkpoints/ingest"
+    )
+    swap_stream.station_daily_counts_stream(
+        spark, f"{base}/clean_events", f"{base}/station_daily_counts", f"{base}/_checkpoints/counts"
+    )
+    return writers.read_current(spark, f"{base}/station_daily_counts", "station_daily_counts")

@@ -122,3 +122,18 @@ def load_raw(spark: SparkSession, data_dir: str, names=BASE_TABLES) -> dict[str,
                 continue
             raise
     return out
+
+
+# Spark types of the stored schema, per table.
+STORED_TYPES = {
+    "stations": "station_id string, name string, city string, state string, latitude double, longitude double, "
+    "capacity int, inventory_count int, charging_slots int, status string, operator_name string, pincode string, "
+    "created_at timestamp, updated_at timestamp, last_outage_at timestamp",
+    "batteries": "battery_id string, manufacturing_date date, chemistry_type string, cycle_count int, "
+    "current_health double, nominal_capacity_kwh double, current_station_id string, status string, "
+    "thermal_stress_score double, replacement_risk string, avg_temperature double, peak_temperature double, "
+    "last_swap_at timestamp, created_at timestamp, updated_at timestamp",
+    "swap_events": "event_id string, timestamp timestamp, station_id string, battery_in_id string, "
+    "battery_out_id string, vehicle_id string, duration_seconds int, energy_delivered_kwh double, outcome string, "
+    "revenue_inr double, soh_at_swap double, is_anomalous boolean, anomaly_score double, created_at timestamp",
+}
