@@ -120,9 +120,38 @@ def validate_stations(df: DataFrame) -> DataFrame:
     return dedupe_first(df.filter(station_is_valid()), ["station_id"])
 
 
-def validate_swap_events(df: DataFrame) -> DataFrame:
-    """Events with id, station, timestamp, duration > 0, energy >= 0 and distinct packs; first valid row per id."""
-    return dedupe_first(df.filter(swap_event_is_valid()), ["event_id"])
+def validate_swap_events(df: DataFrame, columns: list[str] | None = None, start=None, end=None) -> DataFrame:
+    """Events with id, station, timestamp, duration > 0, energy >= 0 and distinct packs; first valid row per id.
+
+    ``columns`` limits the output (and so the scan and the shuffle) to what a
+    caller needs.  With a time window ``[start, end]`` only events whose kept
+    row falls in the window are returned, and only ids with a valid row in the
+    window take part in the deduplication: the window's ids are found first
+    (a pushed-down scan) and the full history is semi-joined on them, so the
+    first valid row of each such id is still chosen over all history.
+    """
+    valid = df.filter(swap_event_is_valid())
+    window = None
+    if start is not None or end is not None:
+        ts = F.col("timestamp")
+        window = F.lit(True)
+        if start is not None:
+            window = window & (ts >= F.lit(start))
+        if end is not None:
+            window = window & (ts <= F.lit(end))
+        ids = valid.filter(window).select("event_id").distinct()
+        valid = valid.join(ids, "event_id", "left_semi")
+    if columns is not None:
+        keep = ["event_id"] + [c for c in columns if c != "event_id"]
+        if window is not None and "timestamp" not in keep:
+            keep.append("timestamp")
+        valid = valid.select(*keep, ORDER_COL)
+    out = dedupe_first(valid, ["event_id"])
+    if window is not None:
+        out = out.filter(window)
+        if columns is not None:
+            out = out.select("event_id", *[c for c in columns if c != "event_id"])
+    return out
 
 
 def dedupe_vehicles(df: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from voltaic.operators import (
     rebalance,
     summaries,
 )
+from voltaic.functions.asof import AsOf
 from voltaic.plans import etl, refresh, report, runs
 from voltaic.plans.inputs import Inputs
 from voltaic.session import output_root
@@ -34,6 +35,15 @@ from voltaic.sources import writers
 from voltaic.streaming import swaps as swap_stream
 
 
+A = AsOf.of(None)
+SWAP_FEATURE_INPUTS = ["duration_seconds", "energy_delivered_kwh", "revenue_inr", "soh_at_swap", "timestamp"]
+
+
+def _baseline_swaps(i: Inputs) -> DataFrame:
+    """Clean events of the 30 days before the as-of date, as the what-if baselines need them."""
+    return i.swaps(["station_id", "timestamp", "outcome"], A.midnight(-30), A.midnight(0))
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of one job over one data folder, under the session's shared output root."""
     tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
@@ -92,26 +102,31 @@ def enrich_batteries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return analytics.network_kpis(i.swaps(), i.batteries(), i.stations())
+    swaps = i.swaps(["timestamp", "outcome", "revenue_inr"], A.days_before(30), A.ts)
+    return analytics.network_kpis(swaps, i.batteries(), i.stations())
 
 
 def station_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return analytics.station_rankings(i.stations(), i.swaps())
+    swaps = i.swaps(["station_id", "timestamp", "outcome", "revenue_inr", "duration_seconds"], A.days_before(30), A.ts)
+    return analytics.station_rankings(i.stations(), swaps)
 
 
 def rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rolling_demand(Inputs(spark, data_dir).swaps())
+    swaps = Inputs(spark, data_dir).swaps(["station_id", "timestamp", "outcome"], A.days_before(60), A.ts)
+    return analytics.rolling_demand(swaps)
 
 
 def battery_revenue_top(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return analytics.battery_revenue_top(i.swaps(), i.batteries())
+    swaps = i.swaps(["battery_out_id", "timestamp", "outcome", "revenue_inr"], A.midnight(-90), A.ts)
+    return analytics.battery_revenue_top(swaps, i.batteries())
 
 
 def station_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return analytics.station_demand_trend(i.swaps(), i.stations())
+    swaps = i.swaps(["station_id", "timestamp", "outcome", "revenue_inr"], A.midnight(-60), A.ts)
+    return analytics.station_demand_trend(swaps, i.stations())
 
 
 def degradation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +134,10 @@ def degradation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.demand_heatmap(Inputs(spark, data_dir).swaps())
+    swaps = Inputs(spark, data_dir).swaps(
+        ["timestamp", "outcome", "revenue_inr", "duration_seconds"], A.midnight(-30), A.ts
+    )
+    return analytics.demand_heatmap(swaps)
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +154,10 @@ def station_inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return marts.station_daily_performance(i.swaps(), i.stations())
+    swaps = i.swaps(
+        ["station_id", "timestamp", "outcome", "is_anomalous", "revenue_inr", "duration_seconds", "energy_delivered_kwh"]
+    )
+    return marts.station_daily_performance(swaps, i.stations())
 
 
 def cohort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +166,18 @@ def cohort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return marts.hourly_demand_pattern(i.swaps(), i.stations())
+    swaps = i.swaps(
+        ["station_id", "timestamp", "outcome", "revenue_inr", "duration_seconds"], A.days_before(90), A.ts
+    )
+    return marts.hourly_demand_pattern(swaps, i.stations())
 
 
 def battery_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return marts.battery_revenue_ranking(i.swaps(), i.batteries())
+    swaps = i.swaps(
+        ["battery_out_id", "timestamp", "outcome", "revenue_inr", "energy_delivered_kwh"], A.days_before(180), A.ts
+    )
+    return marts.battery_revenue_ranking(swaps, i.batteries())
 
 
 # --- features, profiles and listings ------------------------------------------
@@ -169,7 +196,8 @@ def station_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def swap_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.swap_features(Inputs(spark, data_dir).swaps()).select(
+    swaps = Inputs(spark, data_dir).swaps(["station_id", "timestamp", "revenue_inr", "energy_delivered_kwh"])
+    return features.swap_features(swaps).select(
         "event_id", "hour", "day_of_week", "month", "quarter", "week", "swap_date", "is_weekend", "is_peak_hour",
         "revenue_per_kwh", "station_daily_swaps",
     )
@@ -184,7 +212,7 @@ def station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def swap_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.swap_flags(Inputs(spark, data_dir).swaps())
+    return features.swap_flags(Inputs(spark, data_dir).swaps(["timestamp", "duration_seconds"]))
 
 
 def vehicle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +236,15 @@ def low_inventory_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_swap_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.vehicle_swap_history(Inputs(spark, data_dir).swaps())
+    swaps = Inputs(spark, data_dir).swaps(["vehicle_id", "timestamp", "station_id", "outcome", "revenue_inr"])
+    return features.vehicle_swap_history(swaps)
 
 
 def recent_anomalous_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.recent_anomalous_swaps(Inputs(spark, data_dir).swaps())
+    swaps = Inputs(spark, data_dir).swaps(
+        ["timestamp", "station_id", "vehicle_id", "anomaly_score", "outcome", "is_anomalous"]
+    )
+    return features.recent_anomalous_swaps(swaps)
 
 
 def station_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +270,7 @@ def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.hourly_demand_index(Inputs(spark, data_dir).swaps())
+    return summaries.hourly_demand_index(Inputs(spark, data_dir).swaps(["station_id", "timestamp"]))
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +311,7 @@ def batteries_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def swap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.swap_counts(Inputs(spark, data_dir).swaps())
+    return summaries.swap_counts(Inputs(spark, data_dir).swaps(["station_id", "timestamp"], A.midnight(-29), A.ts))
 
 
 def station_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +362,8 @@ def fleet_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return forecast.demand_series(i.swaps(), i.stations())
+    swaps = i.swaps(["station_id", "timestamp", "outcome"], A.midnight(-365), A.ts)
+    return forecast.demand_series(swaps, i.stations())
 
 
 def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +410,7 @@ def battery_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def swap_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.swap_anomaly_features(Inputs(spark, data_dir).swaps())
+    return anomaly.swap_anomaly_features(Inputs(spark, data_dir).swaps(SWAP_FEATURE_INPUTS))
 
 
 def battery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +418,7 @@ def battery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def swap_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.swap_anomalies(Inputs(spark, data_dir).swaps())
+    return anomaly.swap_anomalies(Inputs(spark, data_dir).swaps(SWAP_FEATURE_INPUTS))
 
 
 def station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,17 +472,17 @@ def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expansion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return planning.expansion_impact(i.stored("what_if_scenarios"), i.swaps(), i.stations())
+    return planning.expansion_impact(i.stored("what_if_scenarios"), _baseline_swaps(i), i.stations())
 
 
 def demand_shock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return planning.demand_shock_impact(i.stored("what_if_scenarios"), i.swaps(), i.stations())
+    return planning.demand_shock_impact(i.stored("what_if_scenarios"), _baseline_swaps(i), i.stations())
 
 
 def retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return planning.retirement_impact(i.stored("what_if_scenarios"), i.batteries(), i.swaps(), i.stations())
+    return planning.retirement_impact(i.stored("what_if_scenarios"), i.batteries(), _baseline_swaps(i), i.stations())
 
 
 # --- jobs that write ------------------------------------------------------------------

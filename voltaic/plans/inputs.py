@@ -38,8 +38,9 @@ class Inputs:
     def vehicles(self) -> DataFrame:
         return quality.dedupe_vehicles(self.raw("vehicles"))
 
-    def swaps(self) -> DataFrame:
-        return quality.validate_swap_events(self.raw("swap_events"))
+    def swaps(self, columns: list[str] | None = None, start=None, end=None) -> DataFrame:
+        """Clean events, optionally only ``columns`` and only those kept in ``[start, end]``."""
+        return quality.validate_swap_events(self.raw("swap_events"), columns, start, end)
 
     def first_stations(self) -> DataFrame:
         """Raw stations, first row per id, no value rule."""
