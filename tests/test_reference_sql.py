@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from voltaic.operators.reference_sql import available, reference_sql
 from voltaic.plans import catalog
 

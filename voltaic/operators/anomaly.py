@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from voltaic.functions.asof import AsOf
 from voltaic.functions.exprs import clip, hour_peak_flag, md5_id, round_half_away
+from voltaic.functions.parallel import spread_by
 from voltaic.functions.shipping import ship_by_value
 from voltaic.session import reliable_checkpoint
 
@@ -176,7 +177,7 @@ def fit_isolation_forest(df: DataFrame, id_col: str, cols: list[str], n_trees: i
     ).withColumn("_h", _unit_hash(F.col(id_col), F.lit(seed + 2), F.col("tree")))
     ranked = assigned.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h", id_col)))
     sample = ranked.filter(F.col("_r") <= psi).drop("_r", "_h", id_col)
-    built = sample.groupBy("tree").applyInPandas(_build_tree(len(cols), seed), TREE_SCHEMA)
+    built = spread_by(sample, "tree").groupBy("tree").applyInPandas(_build_tree(len(cols), seed), TREE_SCHEMA)
     return [r.asDict() for r in built.orderBy("tree").collect()]
 
 

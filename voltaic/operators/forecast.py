@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.asof import AsOf
 from voltaic.functions.exprs import round_half_away, weekday_mon0
+from voltaic.functions.parallel import spread_by
 from voltaic.functions.shipping import ship_by_value
+from voltaic.session import reliable_checkpoint
 from voltaic.operators import booster as _booster_module
 from voltaic.operators.booster import Booster, BoosterParams
 
@@ -106,19 +108,34 @@ def _decay_step(r: float):
     return step
 
 
-def ewm_columns(y: str = "daily_swaps") -> dict:
+def ewm_columns(y: str = "daily_swaps", max_rows: int = 366) -> dict:
     """Adjusted exponentially weighted means of all earlier rows: sum r^i y[t-1-i] / sum r^i.
 
-    The earlier values come from a window frame of the station's own series,
-    which holds at most the series length, folded oldest to newest.
+    With t the 0-based row index, the numerator is ``r^(t-1) * sum_{j<t} y_j r^(-j)``
+    and the denominator ``(1 - r^t) / (1 - r)``, so the whole feature is two running
+    window sums, evaluated in generated code in one pass.  ``r^(-j)`` stays far inside
+    the double range for series of up to ~2000 rows; longer series (``max_rows``
+    above that) fold the earlier values of the frame instead.
     """
-    w = _by_station().rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.collect_list(F.col(y).cast("double")).over(w)
     out = {}
+    if max_rows > 2000:
+        w = _by_station().rowsBetween(Window.unboundedPreceding, -1)
+        prev = F.collect_list(F.col(y).cast("double")).over(w)
+        for span in (7, 30):
+            r = 1.0 - 2.0 / (span + 1)
+            acc = F.aggregate(prev, F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")), _decay_step(r))
+            out[f"ewm_{span}"] = F.when(F.size(prev) > 0, acc["num"] / acc["den"])
+        return out
+    w = _by_station()
+    t = (F.row_number().over(w) - 1).cast("double")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     for span in (7, 30):
         r = 1.0 - 2.0 / (span + 1)
-        acc = F.aggregate(prev, F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")), _decay_step(r))
-        out[f"ewm_{span}"] = F.when(F.size(prev) > 0, acc["num"] / acc["den"])
+        scaled = F.col(y).cast("double") * F.pow(F.lit(1.0 / r), (F.row_number().over(w) - 1).cast("double"))
+        running = F.sum(scaled).over(earlier)
+        num = F.pow(F.lit(r), t - 1) * running
+        den = (F.lit(1.0) - F.pow(F.lit(r), t)) / (1.0 - r)
+        out[f"ewm_{span}"] = F.when(t > 0, num / den)
     return out
 
 
@@ -253,6 +270,8 @@ def forecast_demand(series: DataFrame, as_of=None, horizon: int = 7, params: Boo
     """
     a = AsOf.of(as_of)
     params = params or BoosterParams()
+    # the series (stations x days) feeds three branches below: materialise it once
+    series = reliable_checkpoint(series)
     w = _by_station()
     ranked = series.withColumn("_idx", F.row_number().over(w)).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("station_id"))
@@ -269,10 +288,9 @@ def forecast_demand(series: DataFrame, as_of=None, horizon: int = 7, params: Boo
         F.col("_mean").alias("daily_swaps"),
         F.lit(True).alias("_future"),
     )
-    feats = feature_rows(hist.unionByName(future), keep=("_future",))
-    fitted = feats.select("station_id", "date", "daily_swaps", "_future", *FEATURES).groupBy("station_id").applyInPandas(
-        _fit_station(params, k), FORECAST_SCHEMA
-    )
+    feats = reliable_checkpoint(feature_rows(hist.unionByName(future), keep=("_future",)))
+    rows = spread_by(feats.select("station_id", "date", "daily_swaps", "_future", *FEATURES), "station_id")
+    fitted = rows.groupBy("station_id").applyInPandas(_fit_station(params, k), FORECAST_SCHEMA)
     return fitted.select(
         "station_id", "date", F.date_format("date", "EEEE").alias("day_name"), "predicted_swaps",
         "confidence_lower", "confidence_upper", F.lit(model_version).alias("model_version"), "mae", "rmse", "mape",

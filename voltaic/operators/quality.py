@@ -4,9 +4,10 @@ Cleaning filters first and deduplicates second, so the first *valid* row of a
 key survives and an invalid row never hides a later valid one.  "First" is the
 input order (file name, then row position), carried in ``_input_order``.
 
-Deduplication is an aggregate, ``min_by(struct(row), order)`` per key, not a
-window: Spark combines it map-side, so a key carrying a large share of all rows
-is reduced before the shuffle instead of landing whole on one task.
+Deduplication is ``row_number() = 1`` per key in input order.  Spark plans it
+with a partial group limit before the shuffle (each map task keeps only its
+first row per key), so a key carrying a large share of all rows is reduced to
+one row per task before it reaches the exchange.
 """
 
 from __future__ import annotations
@@ -56,15 +57,14 @@ def require_columns(df: DataFrame, dataset: str, required: dict[str, list[str]]
 def dedupe_first(df: DataFrame, keys: list[str], order: str = ORDER_COL) -> DataFrame:
     """The first row of each key in ``order``; the order column is dropped.
 
-    Planned as a partial/final aggregate of ``min_by``, so hot keys are
-    combined before the shuffle.
+    ``row_number() = 1`` over the key is planned with a partial group limit
+    before the shuffle, so hot keys are cut down map-side.
     """
     if order not in df.columns:
         raise ValueError(f"dedupe_first needs an order column {order!r}")
-    rest = [c for c in df.columns if c not in keys and c != order]
-    first = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order)).alias("_first"))
-    out = first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest])
-    return out.select(*[c for c in df.columns if c != order])
+    w = Window.partitionBy(*keys).orderBy(F.col(order))
+    first = df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1)
+    return first.select(*[c for c in df.columns if c != order])
 
 
 def _not_nan(c: str):
