@@ -43,7 +43,13 @@ def station_features(stations: DataFrame) -> DataFrame:
 
 
 def swap_features(swaps: DataFrame) -> DataFrame:
-    """Calendar parts, weekend and peak flags, revenue per kWh and same-day station volume."""
+    """Calendar parts, weekend and peak flags, revenue per kWh and same-day station volume.
+
+    The same-day volume is a count per (station, day) combined map-side and
+    joined back, so a station-day holding a large share of all events is
+    counted in every task instead of being gathered into one window partition;
+    the count table has one row per station-day and is broadcast when small.
+    """
     ts = F.col("timestamp")
     out = swaps.withColumns(
         {
@@ -55,14 +61,14 @@ def swap_features(swaps: DataFrame) -> DataFrame:
             "swap_date": F.to_date(ts),
         }
     )
+    volume = out.groupBy("station_id", "swap_date").agg(F.count(F.lit(1)).alias("station_daily_swaps"))
     return out.withColumns(
         {
             "is_weekend": F.col("day_of_week") >= 5,
             "is_peak_hour": is_peak_hour("hour"),
             "revenue_per_kwh": F.col("revenue_inr") / F.greatest(F.col("energy_delivered_kwh"), F.lit(0.01)),
-            "station_daily_swaps": F.count(F.lit(1)).over(Window.partitionBy("station_id", "swap_date")),
         }
-    )
+    ).join(volume, ["station_id", "swap_date"], "left")
 
 
 def battery_profile(batteries: DataFrame, as_of=None) -> DataFrame:
