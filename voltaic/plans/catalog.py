@@ -30,7 +30,7 @@ from voltaic.operators import (
 from voltaic.functions.asof import AsOf
 from voltaic.plans import etl, refresh, report, runs
 from voltaic.plans.inputs import Inputs
-from voltaic.session import output_root
+from voltaic.session import output_root, pin_utc
 from voltaic.sources import writers
 from voltaic.streaming import swaps as swap_stream
 
@@ -46,6 +46,7 @@ def _baseline_swaps(i: Inputs) -> DataFrame:
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of one job over one data folder, under the session's shared output root."""
+    pin_utc(spark)
     tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     return f"{output_root(spark)}/{job}/{tag}"
 

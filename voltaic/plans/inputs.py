@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import quality
+from voltaic.session import pin_utc
 from voltaic.sources.tables import read_raw, read_table
 
 
 class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
+        pin_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
 

@@ -34,6 +34,12 @@ def build_session(master: str | None = None, app_name: str = "voltaic", shuffle_
     return b.getOrCreate()
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Days, hours and weekdays are UTC throughout; Spark derives them in the session time zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder; applies ``spark.checkpoint.dir`` if only the setting is present."""
     sc = spark.sparkContext
