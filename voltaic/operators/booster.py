@@ -71,46 +71,61 @@ class Booster:
         return self
 
     def _grow(self, B, g, rows, cols, nb):
+        """Grow one tree level by level; each level's histograms come from one ``bincount``."""
         p = self.params
-        feat, thr, left, right, value = [], [], [], [], []
-
-        def new_node():
-            feat.append(-1)
-            thr.append(0)
-            left.append(-1)
-            right.append(-1)
-            value.append(0.0)
-            return len(feat) - 1
-
-        root = new_node()
-        frontier = [(root, rows)]
+        feat, thr, left, right, value = [-1], [0], [-1], [-1], [0.0]
+        level = np.array([0])  # tree node id of each node on the current level
+        where = np.zeros(rows.size, dtype=np.int64)  # level position of each active row
+        active = rows
+        m_c = cols.size
         for depth in range(p.max_depth + 1):
-            nxt = []
-            for node, idx in frontier:
-                G, H = g[idx].sum(), float(idx.size)
-                value[node] = -G / (H + p.l2)
-                if depth == p.max_depth or H < 2 * p.min_child_weight:
-                    continue
-                sub = B[np.ix_(idx, cols)]
-                flat = (sub + np.arange(cols.size) * nb).ravel()
-                gs = np.bincount(flat, weights=np.repeat(g[idx], cols.size), minlength=cols.size * nb).reshape(cols.size, nb)
-                hs = np.bincount(flat, minlength=cols.size * nb).reshape(cols.size, nb).astype(float)
-                gl, hl = np.cumsum(gs, axis=1)[:, :-1], np.cumsum(hs, axis=1)[:, :-1]
-                gr, hr = G - gl, H - hl
-                ok = (hl >= p.min_child_weight) & (hr >= p.min_child_weight)
-                gain = np.where(ok, gl**2 / (hl + p.l2) + gr**2 / (hr + p.l2) - G**2 / (H + p.l2), -np.inf)
-                best = np.unravel_index(np.argmax(gain), gain.shape)
-                if not np.isfinite(gain[best]) or gain[best] <= 1e-12:
-                    continue
-                j, b = cols[best[0]], best[1]
-                go_left = B[idx, j] <= b
-                li, ri = new_node(), new_node()
-                feat[node], thr[node], left[node], right[node] = j, b, li, ri
-                nxt.append((li, idx[go_left]))
-                nxt.append((ri, idx[~go_left]))
-            frontier = nxt
-            if not frontier:
+            k = level.size
+            ga = g[active]
+            G = np.bincount(where, weights=ga, minlength=k)
+            H = np.bincount(where, minlength=k).astype(float)
+            for pos, node in enumerate(level):
+                value[node] = -G[pos] / (H[pos] + p.l2)
+            if depth == p.max_depth:
                 break
+            sub = B[np.ix_(active, cols)]
+            flat = (where[:, None] * (m_c * nb) + np.arange(m_c) * nb + sub).ravel()
+            size = k * m_c * nb
+            gs = np.bincount(flat, weights=np.repeat(ga, m_c), minlength=size).reshape(k, m_c, nb)
+            hs = np.bincount(flat, minlength=size).reshape(k, m_c, nb).astype(float)
+            gl, hl = np.cumsum(gs, axis=2)[:, :, :-1], np.cumsum(hs, axis=2)[:, :, :-1]
+            Gn, Hn = G[:, None, None], H[:, None, None]
+            gr, hr = Gn - gl, Hn - hl
+            ok = (hl >= p.min_child_weight) & (hr >= p.min_child_weight) & (Hn >= 2 * p.min_child_weight)
+            gain = np.where(ok, gl**2 / (hl + p.l2) + gr**2 / (hr + p.l2) - Gn**2 / (Hn + p.l2), -np.inf)
+            flat_gain = gain.reshape(k, -1)
+            best = np.argmax(flat_gain, axis=1)
+            best_gain = flat_gain[np.arange(k), best]
+            split = np.isfinite(best_gain) & (best_gain > 1e-12)
+            if not split.any():
+                break
+            child_of = np.full((k, 2), -1, dtype=np.int64)
+            next_level = []
+            split_feat = np.zeros(k, dtype=np.int64)
+            split_bin = np.zeros(k, dtype=np.int64)
+            for pos in np.flatnonzero(split):
+                node = level[pos]
+                j, b = cols[best[pos] // (nb - 1)], best[pos] % (nb - 1)
+                li, ri = len(feat), len(feat) + 1
+                for _ in range(2):
+                    feat.append(-1)
+                    thr.append(0)
+                    left.append(-1)
+                    right.append(-1)
+                    value.append(0.0)
+                feat[node], thr[node], left[node], right[node] = j, b, li, ri
+                child_of[pos] = (len(next_level), len(next_level) + 1)
+                next_level.extend([li, ri])
+                split_feat[pos], split_bin[pos] = j, b
+            keep = split[where]
+            active, where = active[keep], where[keep]
+            go_left = B[active, split_feat[where]] <= split_bin[where]
+            where = np.where(go_left, child_of[where, 0], child_of[where, 1])
+            level = np.array(next_level)
         return (np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(value))
 
     @staticmethod
