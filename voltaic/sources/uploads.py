@@ -34,7 +34,7 @@ def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 
 def coerce_numeric(df: DataFrame, dataset: str) -> DataFrame:
-    """Numeric columns of the upload contract as doubles (text that is not a number becomes NULL)."""
+    """Numeric columns of an upload, by name, as doubles (text that is not a number becomes NULL)."""
     cols = {c: F.expr(f"try_cast(`{c}` AS double)") for c in quality.UPLOAD_NUMERIC.get(dataset, []) if c in df.columns}
     return df.withColumns(cols) if cols else df
 
