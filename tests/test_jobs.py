@@ -146,7 +146,7 @@ def test_stream_daily_counts_match_batch(spark, sf0001):
     base = scratch()
     swap_stream.ingest_swap_stream(spark, os.path.join(sf0001, "swap_events.parquet"), f"{base}/clean", f"{base}/ck1")
     swap_stream.station_daily_counts_stream(spark, f"{base}/clean", f"{base}/counts", f"{base}/ck2")
-    got = writers.read_current(spark, f"{base}/counts", "station_daily_counts")
+    got = swap_stream.read_day_totals(spark, f"{base}/counts")
     ev = Inputs(spark, sf0001).swaps()
     ok = F.col("outcome") == "success"
     exp = ev.groupBy("station_id", F.to_date("timestamp").alias("swap_date")).agg(
@@ -155,3 +155,23 @@ def test_stream_daily_counts_match_batch(spark, sf0001):
     )
     assert got.count() == exp.count()
     assert got.exceptAll(exp.select(*got.columns)).count() == 0
+
+
+def test_stream_daily_counts_merge_across_batches(spark, sf0001):
+    src = _split_events(spark, sf0001)
+    base = scratch()
+    feed = os.path.join(base, "feed")
+    os.makedirs(feed)
+    for k in range(3):
+        os.link(os.path.join(src, f"part-{k}.parquet"), os.path.join(feed, f"part-{k}.parquet"))
+        swap_stream.ingest_swap_stream(spark, feed, f"{base}/clean", f"{base}/ck1")
+        swap_stream.station_daily_counts_stream(spark, f"{base}/clean", f"{base}/counts", f"{base}/ck2")
+    got = swap_stream.read_day_totals(spark, f"{base}/counts")
+    ev = quality.validate_swap_events(with_input_order(spark.read.parquet(src)))
+    ok = F.col("outcome") == "success"
+    exp = ev.groupBy("station_id", F.to_date("timestamp").alias("swap_date")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(ok).alias("successes"),
+        F.sum(F.when(ok, F.coalesce("revenue_inr", F.lit(0.0))).otherwise(0.0)).alias("revenue"),
+    )
+    assert got.count() == exp.count()
+    assert got.exceptAll(exp.select(*got.columns)).count() == 0

@@ -555,4 +555,4 @@ def stream_station_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame
     swap_stream.station_daily_counts_stream(
         spark, f"{base}/clean_events", f"{base}/station_daily_counts", f"{base}/_checkpoints/counts"
     )
-    return writers.read_current(spark, f"{base}/station_daily_counts", "station_daily_counts")
+    return swap_stream.read_day_totals(spark, f"{base}/station_daily_counts")
