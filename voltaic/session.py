@@ -1,8 +1,8 @@
 """Session construction and the shared folders a job may write to.
 
 Jobs cut long lineages with reliable checkpoints in the folder the cluster
-names in ``spark.checkpoint.dir``; they never use a machine-local temporary
-folder.  Written outputs of the catalogue's jobs go under
+names in ``spark.checkpoint.dir``, or under ``spark.sql.warehouse.dir`` if none
+is named; they never use a machine-local temporary folder.  Written outputs of the catalogue's jobs go under
 ``voltaic.output.dir`` when set, else a ``voltaic-output`` folder beside the
 checkpoints.
 """
@@ -41,16 +41,18 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; applies ``spark.checkpoint.dir`` if only the setting is present."""
+    """The session's reliable checkpoint folder.
+
+    Applies ``spark.checkpoint.dir`` if only the setting is present, and a folder in the warehouse, which the
+    whole cluster shares too, if it is not.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
