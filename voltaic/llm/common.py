@@ -23,6 +23,18 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.pmod(F.crc32(c.cast("string").cast("binary")), F.lit(folds)).cast("int")
 
 
+def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """``doc_id, text, label`` of at most ``limit`` labelled documents: those with the smallest hash of their id.
+
+    Labels other than 0 and 1 don't count; of several for one document the smallest does.  The chosen labels, which
+    ``limit`` bounds, go to the documents.  Of rows that share an id one is taken.
+    """
+    marks = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
+    chosen = marks.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return rows.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the cluster's shared checkpoint folder and read it back.
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.common import documents, fold
+from voltaic.llm.common import documents, fold, labelled
 
 TRAINING_ROWS = 20_000  # bound of the labelled sample that the trees are fitted on
 BINS, DEPTH, TREES, RATE = 64, 4, 120, 0.1
@@ -123,13 +123,13 @@ def statistics_of(text: Column) -> Column:
     return F.pandas_udf(_described, "array<double>")(text)
 
 
-def train(rows: DataFrame, limit: int = TRAINING_ROWS) -> Forest:
-    """Fit on ``rows(doc_id, text, label)``, at most ``limit`` of them: those with the smallest hash of their id.
+def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> Forest:
+    """Fit on ``docs(doc_id, text)`` with ``labels(doc_id, quality)``, at most ``limit`` labelled documents.
 
-    Without a labelled row every text scores 0.5.
+    Without any every text scores 0.5.
     """
-    sample = rows.where("label is not null").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(limit)
-    seen = sample.select("doc_id", statistics_of(F.col("text")).alias("x"), "label").toPandas()
+    sample = labelled(docs, labels, "quality", limit)
+    seen = sample.select("doc_id", statistics_of(F.col("text")).alias("x"), "label").toPandas()  # at most limit rows
     if seen.empty:
         inner = 2**DEPTH - 1
         return Forest(0.0, np.zeros((1, inner), np.int64), np.full((1, inner), np.inf), np.zeros((1, inner + 1)))
@@ -156,9 +156,7 @@ def score_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) ->
     statistics like any other.
     """
     docs = documents(spark, data_dir)
-    labels = (spark.read.parquet(f"{data_dir}/labels.parquet").where(F.col("quality").isin(0, 1))
-              .groupBy("doc_id").agg(F.min("quality").alias("label")))
-    forest = train(docs.where(fold("doc_id", 5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    forest = train(docs.where(fold("doc_id", 5) != 0), spark.read.parquet(f"{data_dir}/labels.parquet"))
     score = quality_of(spark, F.col("text"), forest)
     return docs.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))

@@ -19,13 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.common import documents, fold, staged
+from voltaic.llm.common import documents, fold, labelled, staged
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (6, 7, 8)  # lengths of the word beginnings that count as terms
 TERMS = 256
 TRAINING_ROWS = 20_000  # bound of the labelled sample that the chain is fitted on
-FOLDS = 5
+FOLDS = 3
 
 #: Words that tell the categories of a text marked toxic apart; the labels only say toxic or not.
 CATEGORIES = {
@@ -54,11 +54,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
     x = np.hstack([np.ones((len(x), 1), x.dtype), x])
     w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[0] = 1e-3
-    for _ in range(25):
+    for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
         w += step
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-3:
             break
     return w
 
@@ -114,13 +114,13 @@ def matrix(texts: list[str], terms: list[str]) -> np.ndarray:
     return x
 
 
-def train(rows: DataFrame, categories: dict[str, list[str]] = CATEGORIES, limit: int = TRAINING_ROWS) -> Chain:
-    """Fit a chain on ``rows(doc_id, text, toxic)``: the categories' models, then one for ``toxic`` itself.
+def train(docs: DataFrame, labels: DataFrame, categories: dict[str, list[str]] = CATEGORIES, limit: int = TRAINING_ROWS) -> Chain:
+    """Fit a chain on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``: the categories, then ``toxic`` itself.
 
-    At most ``limit`` rows are used, those with the smallest hash of their id.  Without any toxic row the chain
-    is empty and scores 0.
+    At most ``limit`` labelled documents are used.  Where no term tells toxic ones apart, the chain is empty and
+    scores 0.
     """
-    rows = staged(rows.dropna().orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(limit))
+    rows = staged(labelled(docs, labels, "toxic", limit).withColumnRenamed("label", "toxic"))
     terms = telling_terms(rows)
     names = [*categories, "toxic"]
     if not terms:
@@ -133,7 +133,7 @@ def train(rows: DataFrame, categories: dict[str, list[str]] = CATEGORIES, limit:
                      for x, t in zip(texts, part["toxic"])]
             yield pd.DataFrame({"doc_id": part["doc_id"], "held": [np.flatnonzero(r) for r in matrix(texts, terms)], "marks": marks})
 
-    seen = rows.mapInPandas(gathered, "doc_id long, held array<int>, marks array<int>").toPandas()  # bounded by limit
+    seen = rows.mapInPandas(gathered, "doc_id long, held array<int>, marks array<int>").toPandas()  # at most limit rows
     seen = seen.sort_values("doc_id", ignore_index=True)
     x = np.zeros((len(seen), len(terms)))
     for i, held in enumerate(seen["held"]):
@@ -163,12 +163,6 @@ def toxicity_of(spark: SparkSession, text: Column, chain: Chain) -> Column:
     return F.pandas_udf(scored, ", ".join(f"{c} double" for c in chain.categories))(text)
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic`` of labelled documents outside the held-out fold."""
-    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.where(fold("doc_id", 5) != 0).select("doc_id", "text").join(marks, "doc_id")
-
-
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, toxic, score`` and one probability per category.
 
@@ -176,7 +170,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     Null and empty texts get the score of a text without telling terms.
     """
     docs = documents(spark, data_dir)
-    chain = train(labelled(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+    chain = train(docs.where(fold("doc_id", 5) != 0), spark.read.parquet(f"{data_dir}/labels.parquet"))
     p = docs.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
                     toxicity_of(spark, F.col("text"), chain).alias("p"))
     return p.select("doc_id", "held_out", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("score"),
