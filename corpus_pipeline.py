@@ -27,7 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
-    chain = toxicity.train(toxicity.labelled(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+    chain = toxicity.train(docs.where(fold("doc_id", 5) != 0), spark.read.parquet(f"{data_dir}/labels.parquet"))
     scored = docs.select(F.struct(*docs.columns).alias("doc"), toxicity.toxicity_of(spark, F.col("text"), chain).alias("p"))
     return scored.where(F.col("p.toxic") < 0.5).select("doc.*")
 
