@@ -93,7 +93,9 @@ def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, shard: int = SH
         "total", F.sum("slots").over(Window.partitionBy())).where("slots > 0")
 
     runs = s.select("source", "blocks", "slots", "base", "total", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SHARD))).alias("run")).repartition("source", "run")
+        F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SHARD))).alias("run"))
+    # few rows that make many: a stated number of partitions keeps adaptive execution from putting them in one task
+    runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "run")
     slots = runs.select("source", "blocks", "base", "total", F.explode(F.sequence(
         F.col("run") * SHARD, F.least((F.col("run") + 1) * SHARD, F.col("slots")) - 1)).alias("k"))
     turn, at = F.floor(F.col("k") / F.col("blocks")), permuted(F.col("base") + F.col("k"), F.col("total"))
@@ -109,7 +111,8 @@ def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, shard: int = SH
     start = F.greatest(F.col("first"), F.col("block") * block)
     pieces = cut.select("row", "source", "block", (start - F.col("first")).alias("start"), (
         F.least(F.col("end"), (F.col("block") + 1) * block) - start).alias("words"))
-    return pieces.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))).select(
+    # the planner can't tell how many slots the sources make, so it must not broadcast them
+    return pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))).select(
         "row", "start", "words", "turn", "shard", "place")
 
 
