@@ -38,7 +38,7 @@ def test_etl_counts_and_publish(spark, sf0001):
     assert events.count() == i.swaps().count()
     first = writers.current_version(spark, target)
     etl.run_etl(spark, sf0001, target)
-    assert writers.current_version(spark, target) == first
+    assert writers.current_version(spark, target)["rows"] == first["rows"]
     assert writers.read_current(spark, target, "swap_events").count() == i.swaps().count()
 
 
@@ -77,11 +77,21 @@ def test_refresh_marts_rows_and_rerun(spark, sf0001):
     assert res["station_daily_performance"] == catalog.station_daily_performance(spark, sf0001).count()
     v1 = writers.current_version(spark, target)
     refresh.refresh_marts(spark, i.swaps(), i.stations(), i.batteries(), target)
-    assert writers.current_version(spark, target) == v1
+    assert writers.current_version(spark, target)["rows"] == v1["rows"]
     got = writers.read_current(spark, target, "battery_revenue_ranking")
     assert got.count() == catalog.battery_revenue_ranking(spark, sf0001).count()
 
 
+def test_stopped_rerun_leaves_the_published_set_whole(spark):
+    target = scratch()
+    old = {n: spark.createDataFrame([(1,)], "x int") for n in ("a", "b")}
+    writers.publish_versioned(old, target, "v")
+    stops = spark.createDataFrame([(2,)], "x int").select(F.raise_error(F.lit("stopped")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="stopped"):
+        writers.publish_versioned({"a": spark.createDataFrame([(2,)], "x int"), "b": stops}, target, "v")
+    assert [writers.read_current(spark, target, n).first().x for n in ("a", "b")] == [1, 1]
+
+
 def test_keyed_insert_is_idempotent(spark):
     path = os.path.join(scratch(), "t")
     rows = spark.createDataFrame(
@@ -157,8 +167,8 @@ def test_stream_daily_counts_match_batch(spark, sf0001):
     assert got.exceptAll(exp.select(*got.columns)).count() == 0
 
 
-def test_stream_daily_counts_merge_across_batches(spark, sf0001):
-    src = _split_events(spark, sf0001)
+def test_stream_daily_counts_merge_across_batches(spark, sf001):
+    src = _split_events(spark, sf001)
     base = scratch()
     feed = os.path.join(base, "feed")
     os.makedirs(feed)

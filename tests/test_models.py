@@ -167,3 +167,25 @@ def test_battery_detector_flags_planted_extremes(spark, sf001):
           | ((F.col("score") <= 0.5) & (F.col("severity") == "info")))
     )
     assert bad.count() == 0
+
+
+def test_ewm_of_a_long_series_stays_exact(spark):
+    y = [(i * 7919) % 23 for i in range(3000)]
+    start = dt.date(2015, 1, 1)
+    series = spark.createDataFrame([("s", start + dt.timedelta(days=i), v) for i, v in enumerate(y)],
+                                   "station_id string, date date, daily_swaps bigint")
+    got = forecast.ewm_features(series).orderBy("date").collect()
+    for span in (7, 30):
+        r, num, den = 1 - 2 / (span + 1), 0.0, 0.0
+        for row, v in zip(got, y):
+            value = row[f"ewm_{span}"]
+            assert value is None if not den else abs(value - num / den) < 1e-9
+            num, den = num * r + v, den * r + 1
+
+
+def test_station_with_40_days_is_forecast_and_backtested(spark):
+    start = dt.date(2025, 11, 22)
+    series = spark.createDataFrame([("s", start + dt.timedelta(days=i), i % 7) for i in range(39)],
+                                   "station_id string, date date, daily_swaps bigint")
+    found = forecast.forecast_demand(series).cache()
+    assert found.count() == 7 and forecast.backtest_metrics(found).count() == 1

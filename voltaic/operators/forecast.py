@@ -101,47 +101,35 @@ def lag_rolling_columns(y: str = "daily_swaps") -> dict:
     return cols
 
 
-def _decay_step(r: float):
-    def step(acc, v):
-        return F.struct((acc["num"] * r + v).alias("num"), (acc["den"] * r + 1.0).alias("den"))
+EWM_BLOCK = 512
 
-    return step
 
+def with_ewm(series: DataFrame, y: str = "daily_swaps") -> DataFrame:
+    """Add ``ewm_7`` and ``ewm_30``, adjusted exponentially weighted means of all earlier rows of the station.
 
-def ewm_columns(y: str = "daily_swaps", max_rows: int = 366) -> dict:
-    """Adjusted exponentially weighted means of all earlier rows: sum r^i y[t-1-i] / sum r^i.
-
-    With t the 0-based row index, the numerator is ``r^(t-1) * sum_{j<t} y_j r^(-j)``
-    and the denominator ``(1 - r^t) / (1 - r)``, so the whole feature is two running
-    window sums, evaluated in generated code in one pass.  ``r^(-j)`` stays far inside
-    the double range for series of up to ~2000 rows; longer series (``max_rows``
-    above that) fold the earlier values of the frame instead.
+    The mean is ``sum r^i y[t-1-i] / sum r^i``.  Rows are summed in blocks of a fixed length, scaled by powers of
+    ``r`` within the block, so the powers stay in range however long the series is.  The total of the block before
+    is carried on; what lies further back weighs less than the last digit of a double.
     """
-    out = {}
-    if max_rows > 2000:
-        w = _by_station().rowsBetween(Window.unboundedPreceding, -1)
-        prev = F.collect_list(F.col(y).cast("double")).over(w)
-        for span in (7, 30):
-            r = 1.0 - 2.0 / (span + 1)
-            acc = F.aggregate(prev, F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")), _decay_step(r))
-            out[f"ewm_{span}"] = F.when(F.size(prev) > 0, acc["num"] / acc["den"])
-        return out
     w = _by_station()
-    t = (F.row_number().over(w) - 1).cast("double")
+    out = series.withColumn("_t", F.row_number().over(w) - 1).withColumn("_block", F.floor(F.col("_t") / EWM_BLOCK))
+    at = (F.col("_t") % EWM_BLOCK).cast("double")
+    within = Window.partitionBy("station_id", "_block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    spans = {span: 1.0 - 2.0 / (span + 1) for span in (7, 30)}
+    out = out.withColumns({f"_sum_{n}": F.pow(F.lit(r), at) * F.sum(F.col(y).cast("double") * F.pow(F.lit(1 / r), at)).over(within)
+                           for n, r in spans.items()})
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    for span in (7, 30):
-        r = 1.0 - 2.0 / (span + 1)
-        scaled = F.col(y).cast("double") * F.pow(F.lit(1.0 / r), (F.row_number().over(w) - 1).cast("double"))
-        running = F.sum(scaled).over(earlier)
-        num = F.pow(F.lit(r), t - 1) * running
-        den = (F.lit(1.0) - F.pow(F.lit(r), t)) / (1.0 - r)
-        out[f"ewm_{span}"] = F.when(t > 0, num / den)
-    return out
+    cols = {}
+    for n, r in spans.items():
+        carried = F.last(F.when(at == EWM_BLOCK - 1, F.col(f"_sum_{n}")), ignorenulls=True).over(earlier)
+        total = F.lag(f"_sum_{n}").over(w) + F.when(at > 0, F.pow(F.lit(r), at) * F.coalesce(carried, F.lit(0.0))).otherwise(0.0)
+        cols[f"ewm_{n}"] = F.when(F.col("_t") > 0, total * (1 - r) / (1 - F.pow(F.lit(r), F.col("_t"))))
+    return out.withColumns(cols).drop("_t", "_block", *[f"_sum_{n}" for n in spans])
 
 
 def ewm_features(series: DataFrame) -> DataFrame:
     """Exponentially weighted means (spans 7 and 30) of earlier demand, every row kept."""
-    return series.select("station_id", "date", *[c.alias(n) for n, c in ewm_columns().items()])
+    return with_ewm(series).select("station_id", "date", "ewm_7", "ewm_30")
 
 
 def feature_rows(series: DataFrame, y: str = "daily_swaps", keep: tuple = ()) -> DataFrame:
@@ -151,8 +139,8 @@ def feature_rows(series: DataFrame, y: str = "daily_swaps", keep: tuple = ()) ->
     so Spark plans a single exchange for them.
     """
     w = _by_station()
-    cols = {**calendar_columns(), **lag_rolling_columns(y), **ewm_columns(y), "_idx": F.row_number().over(w)}
-    out = series.select("station_id", "date", y, *keep, *[c.alias(n) for n, c in cols.items()])
+    cols = {**calendar_columns(), **lag_rolling_columns(y), "_idx": F.row_number().over(w)}
+    out = with_ewm(series, y).select("station_id", "date", y, *keep, *[c.alias(n) for n, c in cols.items()], "ewm_7", "ewm_30")
     return out.filter(F.col("_idx") > WARMUP).drop("_idx")
 
 
@@ -260,13 +248,14 @@ def _fit_station(params: BoosterParams, k: int):
 
 
 def forecast_demand(series: DataFrame, as_of=None, horizon: int = 7, params: BoosterParams | None = None,
-                    model_version: str = MODEL_VERSION, k: int = 5) -> DataFrame:
+                    model_version: str = MODEL_VERSION, k: int = 5, min_history: int = WARMUP + 1) -> DataFrame:
     """Forecast D..D+horizon-1 per station with a +-1.645 demand-deviation band and backtest metrics.
 
     Future days carry the mean of the station's training rows as their demand
     (not fed back recursively); the features are rebuilt over the extended
     series in Spark, then each station's rows make one Arrow batch for fitting.
-    Stations with fewer than 66 history days are skipped.
+    Stations with fewer than ``min_history`` days are skipped; below 31 days no
+    feature row exists, and below 36 no backtest fold.
     """
     a = AsOf.of(as_of)
     params = params or BoosterParams()
@@ -278,7 +267,7 @@ def forecast_demand(series: DataFrame, as_of=None, horizon: int = 7, params: Boo
     )
     stats = ranked.filter(F.col("_idx") > WARMUP).groupBy("station_id").agg(
         F.avg("daily_swaps").alias("_mean"), F.max("_n").alias("_n")
-    ).filter(F.col("_n") >= MIN_HISTORY_DAYS)
+    ).filter(F.col("_n") >= min_history)
     hist = series.join(stats.select("station_id"), "station_id", "left_semi").select(
         "station_id", "date", F.col("daily_swaps").cast("double").alias("daily_swaps"), F.lit(False).alias("_future")
     )
@@ -299,7 +288,7 @@ def forecast_demand(series: DataFrame, as_of=None, horizon: int = 7, params: Boo
 
 def backtest_metrics(forecasts: DataFrame, k: int = 5) -> DataFrame:
     """Per-station backtest metrics of the learned model, as attached to its forecasts."""
-    return forecasts.groupBy("station_id").agg(
+    return forecasts.where("mae is not null").groupBy("station_id").agg(
         F.lit(k).cast("int").alias("folds"), F.first("mae").alias("mae"), F.first("rmse").alias("rmse"),
         F.first("mape").alias("mape"),
     )

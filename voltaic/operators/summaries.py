@@ -149,9 +149,11 @@ def histogram(df: DataFrame, value: str, bins: int, by: str | None = None, count
     data = df.filter(v.isNotNull())
     stats = data.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.floor((v - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(float(bins))) + 1, F.lit(bins))
-    ).cast("int")
+    near = F.least(F.floor((v - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(float(bins))) + 1, F.lit(bins))
+    # rounding can put a value one bin off the edges that are printed, so those decide
+    edge = F.col("_lo") + (near - 1) * width
+    fits = near + F.when((near < bins) & (v >= F.col("_lo") + near * width), 1).when((near > 1) & (v < edge), -1).otherwise(0)
+    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(fits).cast("int")
     keys = [by] if by else []
     counts = data.crossJoin(F.broadcast(stats)).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
     grid = stats.select("_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

@@ -10,7 +10,6 @@ UTC).  Jobs that write (ETL, exports, refreshes, stores, streams) write under
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from voltaic.operators import (
     forecast,
     health,
     marts,
+    operations,
     planning,
     quality,
     rebalance,
@@ -47,7 +47,7 @@ def _baseline_swaps(i: Inputs) -> DataFrame:
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of one job over one data folder, under the session's shared output root."""
     pin_utc(spark)
-    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    tag = hashlib.md5(writers.qualified(spark, data_dir).encode()).hexdigest()[:10]
     return f"{output_root(spark)}/{job}/{tag}"
 
 # --- cleaning and audits ----------------------------------------------------
@@ -556,3 +556,46 @@ def stream_station_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame
         spark, f"{base}/clean_events", f"{base}/station_daily_counts", f"{base}/_checkpoints/counts"
     )
     return swap_stream.read_day_totals(spark, f"{base}/station_daily_counts")
+
+
+# --- follow-up of operations ------------------------------------------------------
+
+
+def cohort_revenue_by_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    swaps = i.swaps(["timestamp", "outcome", "battery_out_id", "revenue_inr"], A.midnight(-90), A.ts)
+    return operations.cohort_revenue_by_chemistry(swaps, i.batteries())
+
+
+def transfer_execution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.transfer_execution_rate(Inputs(spark, data_dir).stored("inventory_transfers"))
+
+
+def vehicle_activity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return operations.vehicle_activity_drift(i.vehicles(), i.swaps(["timestamp", "outcome", "vehicle_id"]))
+
+
+def station_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return operations.station_outage_impact(i.stations(), i.swaps(["station_id", "timestamp", "outcome"]))
+
+
+def operator_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    swaps = i.swaps(["timestamp", "outcome", "vehicle_id", "energy_delivered_kwh", "revenue_inr"])
+    return operations.operator_statements(swaps, i.vehicles())
+
+
+def network_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.network_slice(Inputs(spark, data_dir).stations(), daily_swaps(spark, data_dir))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return operations.forecast_accuracy(i.stored("daily_demand_forecasts"), i.swaps(["station_id", "timestamp", "outcome"]))
+
+
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    swaps = Inputs(spark, data_dir).swaps(["event_id", "station_id", "timestamp", "outcome", "vehicle_id"])
+    return operations.stockout_episodes(swaps)

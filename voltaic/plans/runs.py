@@ -30,7 +30,8 @@ def demand_forecast_run(spark: SparkSession, swaps: DataFrame, stations: DataFra
     """Forecast every station with enough history, store new (station, date, version) keys, report the rest."""
     a = AsOf.of(as_of)
     series = forecast.demand_series(swaps, stations, a)
-    fc = forecast.forecast_demand(series, a, horizon=horizon, model_version=model_version)
+    fc = forecast.forecast_demand(series, a, horizon=horizon, model_version=model_version,
+                                  min_history=forecast.MIN_HISTORY_DAYS)
     fc = reliable_checkpoint(fc)
     rows = fc.select(
         md5_id("station_id", "date", "model_version").alias("forecast_id"),

@@ -9,11 +9,12 @@ columns, so it is exact however the scan is split across tasks.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.sources.writers import exists
+
 log = logging.getLogger(__name__)
 
 ORDER_COL = "_input_order"
@@ -110,17 +111,10 @@ def load_raw(spark: SparkSession, data_dir: str, names=BASE_TABLES) -> dict[str,
     out: dict[str, DataFrame] = {}
     for name in names:
         path = table_path(data_dir, name)
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" not in local and not os.path.exists(local):
+        if not exists(spark, path):
             log.warning("raw table %s not found at %s; skipped", name, path)
             continue
-        try:
-            out[name] = read_raw(spark, data_dir, name)
-        except Exception as exc:  # unreadable or missing on a remote file system
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                log.warning("raw table %s not found at %s; skipped", name, path)
-                continue
-            raise
+        out[name] = read_raw(spark, data_dir, name)
     return out
 
 

@@ -4,9 +4,8 @@ Parquet has no transaction across tables, so a multi-table job writes every
 table under a new version folder first and then switches one small pointer
 file (``_CURRENT``) with a rename.  Readers resolve the pointer, so they see
 either the previous complete set or the new complete set, never a mix.  A job
-that stops before the switch leaves the previous version current; rerunning it
-rewrites the same version folder (its name comes from the job's inputs) and
-switches once, so nothing is doubled.
+that stops before the switch leaves the previous version current and whole;
+every run writes folders of its own, so a rerun never changes what is being read.
 
 File-system calls go through Hadoop's ``FileSystem`` API of the session, so
 the same code works on local disks, HDFS and object stores.
@@ -83,6 +82,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full name of a path, with its file system, whatever folder the program runs in."""
+    fs, p, _ = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds data files or partitions, whatever markers are there."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(p))
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> int:
     """Write ``df`` as Parquet and return the number of rows written (observed during the write)."""
     obs = Observation()
@@ -96,16 +107,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def publish_versioned(tables: dict[str, DataFrame], root: str, version: str,
                       partition_by: dict[str, list[str]] | None = None, meta: dict | None = None) -> dict[str, int]:
-    """Write every table under ``root/<table>/v=<version>`` then make that version current at once."""
+    """Write every table under a new folder ``root/<table>/v=<version>-<run>``, then make all current at once.
+
+    No run touches a folder that readers may be using; one that stops before the switch changes nothing for them.
+    """
     spark = next(iter(tables.values())).sparkSession
     partition_by = partition_by or {}
+    version = f"{version}-{uuid.uuid4().hex[:12]}"
     rows = {}
     for name, df in tables.items():
         rows[name] = write_parquet(df, f"{root}/{name}/v={version}", partition_by.get(name))
-    current = current_version(spark, root)
-    pointer = {"version": version, "tables": list(tables), "rows": rows, **(meta or {})}
-    if current != pointer:
-        switch_pointer(spark, root, pointer)
+    switch_pointer(spark, root, {"version": version, "tables": list(tables), "rows": rows, **(meta or {})})
     return rows
 
 
