@@ -23,7 +23,7 @@ from voltaic.llm.common import documents, staged
 
 LENGTH = 1024
 END_OF_TEXT = 2
-ROUNDS = 300
+ROUNDS, RATE = 60, 0.5  # of the multiplicative weights
 SPREAD = 1024  # parts that the pieces of one length are numbered in
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,59 +50,72 @@ def _key(length: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return (np.asarray(length, np.int64) << 44) + rank
 
 
-def best_filling(worth: np.ndarray, room: int) -> np.ndarray:
-    """How many pieces of each length (index) fill ``room`` with the most worth in all."""
+def knapsack(worth: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """Most worth of pieces in every room up to ``room``, and the length of the last piece there (0: none)."""
     lengths = np.flatnonzero(worth > 0)
     value, last = np.zeros(room + 1), np.zeros(room + 1, np.int64)
     for c in range(1, room + 1):
-        fits = lengths[: np.searchsorted(lengths, c, "right")]
         value[c] = value[c - 1]
+        fits = lengths[: np.searchsorted(lengths, c, "right")]
         if len(fits):
             sums = value[c - fits] + worth[fits]
             k = sums.argmax()
             if sums[k] > value[c]:
                 value[c], last[c] = sums[k], fits[k]
-    filling, c = np.zeros(len(worth), np.int64), room
-    while c:
+    return value, last
+
+
+def filled(first: int, room: int, last: np.ndarray) -> tuple[int, ...]:
+    """Lengths of the best filling of ``room`` that holds a piece of length ``first``."""
+    lengths, c = [first], room - first
+    while c > 0:
         if last[c]:
-            filling[last[c]] += 1
+            lengths.append(int(last[c]))
         c -= last[c] or 1
-    return filling
+    return tuple(sorted(lengths))
 
 
 def solve(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, int]]:
-    """Fillings of a sequence and how often to use each, so that all ``counts[length]`` pieces are placed."""
+    """Fillings of a sequence and how often to use each, so that all ``counts[length]`` pieces are placed.
+
+    In each round every length that is behind is served by the best filling around it, at the weights of that
+    round; lengths served since weigh less in the next.
+    """
     counts = counts.astype(np.int64).copy()
     used = []
     if counts[room]:
-        filling = np.zeros(room + 1, np.int64)
-        filling[room] = 1
-        used.append((filling, int(counts[room])))
+        whole = np.zeros(room + 1, np.int64)
+        whole[room] = 1
+        used.append((whole, int(counts[room])))
         counts[room] = 0
-    have = counts > 0
-    if have.any():
-        done, uses = np.zeros(room + 1), {}
-        worth = np.where(have, np.arange(room + 1) / room, 0.0)
-        base = worth.copy()
-        for _ in range(rounds):
-            filling = best_filling(worth, room)
-            share = np.where(filling > 0, filling / np.maximum(counts, 1), 0.0)
-            step = 0.1 / share.max()
-            key = filling.tobytes()
-            uses[key] = uses.get(key, 0.0) + step
-            done += share * step
-            worth = np.where(have, base * np.exp(-4.0 * (done - done[have].mean())), 0.0)
-        scale = 1 / done.max()
-        left = counts.copy()
-        for key, times in sorted(uses.items(), key=lambda x: -x[1]):
-            filling = np.frombuffer(key, np.int64)
-            held = filling > 0
-            whole = min(int(times * scale), int((left[held] // filling[held]).min()))
-            if whole:
-                used.append((filling, whole))
-                left -= whole * filling
-        used += best_fit(left, room)
-    return used
+    have = np.flatnonzero(counts)
+    if not len(have):
+        return used
+    share = np.arange(room + 1) / room
+    base = np.where(counts > 0, share + (share > 0.5) / 2, 0.0)  # long pieces are the hardest to place
+    worth, done, uses = base, np.zeros(room + 1), {}
+    for r in range(1, rounds + 1):
+        _, last = knapsack(worth, room)
+        for length in have[::-1]:
+            if done[length] < r:
+                filling = filled(int(length), room, last)
+                times = (r - done[length]) * counts[length] / filling.count(length)
+                times = min(times, *((r + 1 - done[n]) * counts[n] / filling.count(n) for n in set(filling)))
+                if times > 0:
+                    uses[filling] = uses.get(filling, 0.0) + times
+                    for n in filling:
+                        done[n] += times / counts[n]
+        worth = base * np.exp(RATE * (r - done))
+    left, rounded = counts.copy(), []
+    for lengths, times in sorted(uses.items(), key=lambda x: (-x[1], x[0])):
+        filling = np.bincount(lengths, minlength=room + 1)
+        held = filling > 0
+        whole = min(int(times / max(done.max(), rounds)), int((left[held] // filling[held]).min()))
+        if whole:
+            rounded.append((filling, whole))
+            left -= whole * filling
+    # with few pieces of each length hardly a use is whole, and best fit for all can do as well
+    return used + min(rounded + best_fit(left, room), best_fit(counts, room), key=lambda plan: sum(n for _, n in plan))
 
 
 def best_fit(counts: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
