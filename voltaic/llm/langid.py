@@ -85,7 +85,7 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageM
     seen, per_doc = n[:, :-1] + 0.5, n[:, -1]
     log_prob = np.log(seen / seen.sum(1, keepdims=True)) if languages else np.zeros((0, BUCKETS))
     prior = np.log(per_doc / per_doc.sum()) if languages else np.zeros(0)
-    return LanguageModel(languages, log_prob.astype(np.float32), prior)
+    return LanguageModel(languages, log_prob, prior)
 
 
 def predict(texts: list[str], model: LanguageModel) -> tuple[list[str], np.ndarray]:
@@ -96,9 +96,10 @@ def predict(texts: list[str], model: LanguageModel) -> tuple[list[str], np.ndarr
     for i, j in text_slices(texts):
         logs, found = np.zeros((len(model.languages), j - i)), np.zeros(j - i, bool)
         for bucket, owner in ngram_buckets(texts[i:j]):
-            found |= np.bincount(owner, minlength=j - i) > 0
-            for k, row in enumerate(model.log_prob):
-                logs[k] += np.bincount(owner, weights=row[bucket], minlength=j - i)
+            first = np.flatnonzero(np.diff(owner, prepend=-1))  # n-grams of a text stand together
+            if len(first):
+                found[owner[first]] = True
+                logs[:, owner[first]] += [np.add.reduceat(row[bucket], first) for row in model.log_prob]
         logs += model.prior[:, None]
         share = np.exp(logs - logs.max(0))
         best = logs.argmax(0)
