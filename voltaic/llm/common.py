@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from voltaic.session import checkpoint_dir
 
-SPACES = r"[\x20\x09-\x0D]+"
-
 
 def fold(doc_id: str | Column, folds: int) -> Column:
     """Fold of a document from the checksum of its id, so a split survives reruns and other table layouts.

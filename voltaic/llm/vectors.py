@@ -45,7 +45,7 @@ def buckets_of(x: np.ndarray) -> np.ndarray:
     rng = np.random.default_rng([SEED, x.shape[1]])
     directions, shift = rng.normal(size=(x.shape[1], TABLES * HASHES)), rng.uniform(0, WIDTH, TABLES * HASHES)
     cell = np.floor((x @ directions + shift) / WIDTH).astype(np.int64).reshape(len(x), TABLES, HASHES)
-    return (cell * rng.integers(1, 2**62, HASHES) | 0).sum(2).astype(np.uint64).view(np.int64) >> 31
+    return (cell * rng.integers(1, 2**62, HASHES)).sum(2).astype(np.uint64).view(np.int64) >> 31
 
 
 def _hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -95,11 +95,10 @@ def near_vectors(distinct: DataFrame, cosine: float) -> DataFrame:
     parts = F.ceil(F.col("held") / PART).cast("int")
     met = entries.join(full, ["size", "table", "bucket"]).withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
     met = met.withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "id", "size", "table", "part", (F.col("part") != F.col("with")).alias("apart"),
+        "id", "size", "table", "part", (F.col("part") != F.col("with")).alias("mixed"),
         F.xxhash64("size", "table", "bucket", F.least("part", "with"), F.greatest("part", "with")).alias("group"))
-    # rows of a group that pairs two parts come from both; only pairs across them count there
-    mixed = met.withColumn("mixed", F.col("apart"))
-    rows = mixed.join(hashed.select("id", "vector", "buckets", "copies"), "id")
+    # a mixed group holds two parts, and only pairs across them count there
+    rows = met.join(hashed.select("id", "vector", "buckets", "copies"), "id")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
