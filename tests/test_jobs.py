@@ -56,6 +56,15 @@ def test_etl_missing_required_column_fails_and_is_recorded(spark, sf0001):
     assert any(r.stage == "validate" and "capacity" in (r.error or "") for r in rec)
 
 
+def test_unreadable_table_is_recorded(spark):
+    src, target = scratch(), scratch()
+    with open(os.path.join(src, "stations.parquet"), "w") as f:
+        f.write("not a table")  # deliberately broken for the test
+    with pytest.raises(etl.StageFailed, match="load_raw"):
+        etl.run_etl(spark, src, target)
+    assert [r.stage for r in spark.read.json(f"{target}/_etl_report").collect()] == ["load_raw"]
+
+
 def test_export_round_trip_and_overwrite(spark, sf0001):
     target = scratch()
     i = Inputs(spark, sf0001)

@@ -100,8 +100,11 @@ def run_etl(spark: SparkSession, src_dir: str, target: str, as_of=None) -> DataF
         raise StageFailed(f"stage {stage} failed: {exc}") from exc
 
     t0 = time.time()
-    raw = load_raw(spark, src_dir, BASE_TABLES)
-    n_raw = _count_all(raw)
+    try:
+        raw = load_raw(spark, src_dir, BASE_TABLES)
+        n_raw = _count_all(raw)
+    except Exception as exc:
+        fail("load_raw", t0, 0, exc)
     record("load_raw", n_raw, n_raw, t0)
 
     # validate and feature_engineering only define lazy plans; their rows are
