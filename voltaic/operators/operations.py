@@ -145,3 +145,27 @@ def stockout_episodes(swaps: DataFrame, as_of=None) -> DataFrame:
         F.count_distinct(F.when(refused, F.col("vehicle_id"))).alias("vehicles")).filter("refused_swaps > 0").select(
         "station_id", F.col("first.event_id").alias("first_event_id"), F.col("first.timestamp").alias("started_at"), "ended_at",
         "refused_swaps", "vehicles")
+
+
+def battery_trips(swaps: DataFrame, as_of=None) -> DataFrame:
+    """Every handout of a pack with the event that took it back, if that was the next to name the pack.
+
+    A pack handed out again without a return in between is an ``unrecorded_return``; one never named again is ``open``.
+    """
+    a = AsOf.of(as_of)
+    e = _successes(swaps).filter(F.col("timestamp") <= a.lit)
+    roles = F.explode(F.array(
+        F.struct(F.col("battery_out_id").alias("battery_id"), F.lit(True).alias("handed_out")),
+        F.struct(F.col("battery_in_id").alias("battery_id"), F.lit(False).alias("handed_out"))))
+    named = e.select("event_id", "timestamp", "vehicle_id", roles.alias("r")).select(
+        "event_id", "timestamp", "vehicle_id", "r.battery_id", "r.handed_out").filter("battery_id is not null")
+    after = F.lead(F.struct("event_id", "timestamp", "vehicle_id", "handed_out")).over(
+        Window.partitionBy("battery_id").orderBy("timestamp", "event_id"))
+    trips = named.withColumn("after", after).filter("handed_out")
+    taken_back = ~F.col("after.handed_out")
+    return trips.select(
+        "event_id", "battery_id", "vehicle_id", F.col("timestamp").alias("taken_at"),
+        F.when(F.col("after").isNull(), "open").when(taken_back, "returned").otherwise("unrecorded_return").alias("status"),
+        F.when(taken_back, F.col("after.event_id")).alias("return_event_id"),
+        F.when(taken_back, F.col("after.timestamp")).alias("returned_at"),
+        F.when(taken_back, F.col("after.vehicle_id")).alias("returned_by"))

@@ -28,7 +28,7 @@ from voltaic.operators import (
     summaries,
 )
 from voltaic.functions.asof import AsOf
-from voltaic.plans import etl, refresh, report, runs
+from voltaic.plans import etl, intake, refresh, report, runs
 from voltaic.plans.inputs import Inputs
 from voltaic.session import output_root, pin_utc
 from voltaic.sources import writers
@@ -346,6 +346,10 @@ def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.degradation_trend(Inputs(spark, data_dir).stored("battery_readings"))
 
 
+def soh_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.soh_drop_scan(Inputs(spark, data_dir).stored("battery_readings"))
+
+
 def lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.lifecycle_report(Inputs(spark, data_dir).batteries())
 
@@ -599,3 +603,12 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     swaps = Inputs(spark, data_dir).swaps(["event_id", "station_id", "timestamp", "outcome", "vehicle_id"])
     return operations.stockout_episodes(swaps)
+
+
+def battery_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    swaps = Inputs(spark, data_dir).swaps(["event_id", "timestamp", "outcome", "battery_out_id", "battery_in_id", "vehicle_id"])
+    return operations.battery_trips(swaps)
+
+
+def intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.intake_report(spark, Inputs(spark, data_dir).raw_tables(), job_dir(spark, "intake", data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import quality
 from voltaic.session import pin_utc
-from voltaic.sources.tables import read_raw, read_table
+from voltaic.sources.tables import load_raw, read_raw, read_table
 
 
 class Inputs:
@@ -28,6 +28,10 @@ class Inputs:
         """A raw table with its input order attached."""
         return read_raw(self.spark, self.data_dir, name)
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The raw base tables that are there, with their input order."""
+        return load_raw(self.spark, self.data_dir)
+
     def raw_plain(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
