@@ -188,4 +188,46 @@ def test_station_with_40_days_is_forecast_and_backtested(spark):
     series = spark.createDataFrame([("s", start + dt.timedelta(days=i), i % 7) for i in range(39)],
                                    "station_id string, date date, daily_swaps bigint")
     found = forecast.forecast_demand(series).cache()
-    assert found.count() == 7 and forecast.backtest_metrics(found).count() == 1
+    assert found.count() == 7 and forecast.backtest(series).count() == 1
+
+
+def test_backtest_alone_equals_the_metrics_of_the_forecast(spark, sf0001):
+    with_forecast = forecast.backtest_metrics(catalog.forecast_demand(spark, sf0001))
+    assert sorted(with_forecast.collect()) == sorted(catalog.backtest_metrics(spark, sf0001).collect())
+
+
+def test_stored_models_forecast_without_training(spark, sf0001):
+    i = Inputs(spark, sf0001)
+    swaps, stations = i.swaps(["station_id", "timestamp", "outcome"]), i.stations()
+    then, now = dt.date(2025, 12, 24), dt.date(2025, 12, 31)
+    models = forecast.train_models(forecast.demand_series(swaps, stations, f"{then} 23:59:59")).cache()
+    assert {r.trained_through for r in models.select("trained_through").collect()} == {dt.date(2025, 12, 23)}
+    # as of the day of training a stored model forecasts what training and forecasting at once does
+    columns = ["station_id", "date", "predicted_swaps", "confidence_lower", "confidence_upper"]
+    series = forecast.demand_series(swaps, stations, f"{then} 23:59:59")
+    at_once = forecast.forecast_demand(series, f"{then} 23:59:59", min_history=36).select(columns)
+    assert sorted(forecast.forecast_from_models(models, series, f"{then} 23:59:59").select(columns).collect()) == sorted(at_once.collect())
+    found = catalog.forecast_from_stored_models(spark, sf0001).collect()
+    assert len(found) == 7 * models.count() and {r.date for r in found} == {now + dt.timedelta(days=k) for k in range(7)}
+    assert all(r.confidence_lower <= r.predicted_swaps <= r.confidence_upper and r.date.strftime("%A") == r.day_name for r in found)
+
+
+def test_stored_detector_judges_each_swap_by_itself(spark, sf001):
+    found = catalog.score_new_swaps(spark, sf001).collect()
+    swaps = Inputs(spark, sf001).swaps(catalog.SWAP_FEATURE_INPUTS).cache()
+    later = swaps.filter(F.col("timestamp").between(F.lit(dt.datetime(2025, 12, 1)), F.lit(dt.datetime(2025, 12, 31, 23, 59, 59))))
+    assert 0.015 <= len(found) / later.count() <= 0.06
+    detector = anomaly.fit_swap_detector(swaps.filter(F.col("timestamp") < F.lit(dt.datetime(2025, 12, 1))))
+    even = F.crc32("event_id") % 2 == 0
+    parts = [r for part in (even, ~even) for r in anomaly.score_new_swaps(later.filter(part), detector).collect()]
+    assert sorted(parts) == sorted(found)
+
+
+def test_swap_detector_flags_planted_extremes(spark, sf001):
+    swaps = Inputs(spark, sf001).swaps(catalog.SWAP_FEATURE_INPUTS)
+    planted = swaps.limit(3).withColumns({"event_id": F.concat(F.lit("planted-"), "event_id"), "duration_seconds": F.lit(5000),
+                                          "energy_delivered_kwh": F.lit(60.0), "soh_at_swap": F.lit(0.1)})
+    found = {r.event_id: r for r in anomaly.swap_anomalies(swaps.unionByName(planted)).collect()}
+    assert sum(e.startswith("planted-") for e in found) == 3
+    assert 0.015 <= len(found) / swaps.count() <= 0.06
+    assert all(r.severity == ("critical" if r.score > 0.75 else "warning" if r.score > 0.45 else "info") for r in found.values())

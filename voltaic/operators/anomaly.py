@@ -10,9 +10,12 @@ Spark job:
    by (trees, psi), never by the input size.
 2. **Fit.**  ``groupBy("tree").applyInPandas`` builds one tree per task group.
 3. **Score.**  The fitted forest (at most trees x (2 psi - 1) nodes, a proven
-   size bound) is broadcast and every row is scored in Arrow batches by
-   ``mapInPandas``; the flag threshold is the (1 - contamination) quantile of
-   the training scores from ``percentile_approx``.
+   size bound) is broadcast and every row is standardised and scored in Arrow
+   batches by ``mapInPandas``; the flag threshold is the (1 - contamination)
+   quantile of the training scores from ``percentile_approx``.
+
+A ``Detector`` holds all that scoring needs, so it can be stored and applied to
+later rows without fitting again.
 
 Everything is keyed by hashes and seeds, so a rerun gives the same scores
 under any partitioning.
@@ -21,11 +24,12 @@ under any partitioning.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +38,7 @@ from voltaic.functions.exprs import clip, hour_peak_flag, md5_id, round_half_awa
 from voltaic.functions.parallel import spread_by
 from voltaic.functions.shipping import ship_by_value
 from voltaic.session import reliable_checkpoint
+from voltaic.sources.writers import publish_versioned, read_current
 
 BATTERY_FEATURES = [
     "current_health", "cycle_count", "thermal_stress_score", "avg_temperature", "peak_temperature",
@@ -85,18 +90,16 @@ def swap_anomaly_features(swaps: DataFrame) -> DataFrame:
     )
 
 
-def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Z-scores with the batch mean and population deviation; a constant column is divided by 1."""
-    stats = df.agg(
-        *[F.avg(c).alias(f"_mu_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols]
-    )
-    j = df.crossJoin(F.broadcast(stats))
-    out = []
-    for c in cols:
-        sd = F.col(f"_sd_{c}")
-        out.append(((F.col(c) - F.col(f"_mu_{c}")) / F.when((sd == 0) | sd.isNull(), 1.0).otherwise(sd)).alias(f"z_{c}"))
-    keep = [c for c in df.columns]
-    return j.select(*keep, *out)
+def feature_statistics(df: DataFrame, cols: list[str]) -> tuple[int, dict[str, tuple[float, float]]]:
+    """Row count, and mean and population deviation of each column (1 for a constant column)."""
+    row = df.agg(F.count(F.lit(1)), *[f(c) for c in cols for f in (F.avg, F.stddev_pop)]).first()
+    return row[0], {c: (row[1 + 2 * i] or 0.0, row[2 + 2 * i] or 1.0) for i, c in enumerate(cols)}
+
+
+def standardize(df: DataFrame, cols: list[str], statistics: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """Add z-scores ``z_<column>``, by the batch's own statistics or those of an earlier fit."""
+    statistics = statistics or feature_statistics(df, cols)[1]
+    return df.select("*", *[((F.col(c) - statistics[c][0]) / statistics[c][1]).alias(f"z_{c}") for c in cols])
 
 
 # --- isolation forest ------------------------------------------------------------
@@ -158,10 +161,9 @@ def _build_tree(n_features: int, seed: int):
     return build
 
 
-def fit_isolation_forest(df: DataFrame, id_col: str, cols: list[str], n_trees: int = N_TREES,
+def fit_isolation_forest(df: DataFrame, n: int, id_col: str, cols: list[str], n_trees: int = N_TREES,
                          max_samples: int = MAX_SAMPLES, seed: int = SEED) -> list[dict]:
-    """Fit a forest on executors; returns the trees (bounded by trees x (2 psi - 1) nodes)."""
-    n = df.count()
+    """Fit a forest to the ``n`` rows of ``df`` on executors; returns the trees (at most trees x (2 psi - 1) nodes)."""
     if n == 0:
         return []
     psi = min(max_samples, n)
@@ -204,38 +206,66 @@ def _path_lengths(trees: list[dict], X: np.ndarray) -> np.ndarray:
     return total / max(len(trees), 1)
 
 
-def score_isolation_forest(df: DataFrame, cols: list[str], trees: list[dict], out_col: str = "raw_score") -> DataFrame:
-    """Anomaly score ``2^(-E[h(x)] / c(psi))`` of every row, in Arrow batches with the forest broadcast."""
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(trees)
-    psi = trees[0]["psi"] if trees else 1
-    norm = _c(psi) or 1.0
-    names = [f.name for f in df.schema.fields]
-    schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.DoubleType())])
+@dataclass(frozen=True)
+class Detector:
+    """A fitted isolation forest: the features' statistics, the trees and the score above which a row is flagged."""
+
+    statistics: dict[str, tuple[float, float]]
+    trees: list[dict]
+    threshold: float | None = None
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add ``raw_score``, ``2^(-E[h(x)] / c(psi))``: rows are standardised and scored in Arrow batches."""
+        cols = list(self.statistics)
+        mean, deviation = np.array(list(self.statistics.values())).T
+        shared = df.sparkSession.sparkContext.broadcast(self.trees)
+        norm = _c(self.trees[0]["psi"]) or 1.0 if self.trees else 1.0
+
+        def scored(batches):
+            for pdf in batches:
+                x = (pdf[cols].to_numpy(dtype=float) - mean) / deviation
+                yield pdf.assign(raw_score=np.power(2.0, -_path_lengths(shared.value, x) / norm))
+
+        return df.mapInPandas(scored, T.StructType([*df.schema.fields, T.StructField("raw_score", T.DoubleType())]))
+
+    def flag(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` that score above the threshold, with their ``raw_score``."""
+        return self.score(df).filter(F.col("raw_score") > F.lit(self.threshold))
+
+    def save(self, spark: SparkSession, root: str, version: str) -> None:
+        """Publish the detector as two small tables under ``root``."""
+        statistics = spark.createDataFrame([(c, *v, self.threshold) for c, v in self.statistics.items()],
+                                           "feature string, mean double, deviation double, threshold double")
+        publish_versioned({"statistics": statistics.coalesce(1), "trees": spark.createDataFrame(self.trees, TREE_SCHEMA)}, root, version)
 
-    def score(batches):
-        forest = bc.value
-        for pdf in batches:
-            X = pdf[cols].to_numpy(dtype=float)
-            h = _path_lengths(forest, X) if len(pdf) else np.zeros(0)
-            out = pdf[names].copy()
-            out[out_col] = np.power(2.0, -h / norm)
-            yield out
+    @classmethod
+    def load(cls, spark: SparkSession, root: str, features: list[str]) -> Detector:
+        """The detector last published under ``root``, fitted on ``features``."""
+        rows = {r["feature"]: r for r in read_current(spark, root, "statistics").collect()}
+        trees = [r.asDict() for r in read_current(spark, root, "trees").orderBy("tree").collect()]
+        return cls({c: (rows[c]["mean"], rows[c]["deviation"]) for c in features}, trees, rows[features[0]]["threshold"])
 
-    return df.mapInPandas(score, schema)
+
+def fit_detector(df: DataFrame, id_col: str, cols: list[str], contamination: float,
+                 n_trees: int = N_TREES, seed: int = SEED) -> tuple[Detector, DataFrame]:
+    """Fit on ``df``; the share ``contamination`` of its rows scores above the threshold.
+
+    Returns the detector and ``df`` with ``raw_score``, which the threshold needed anyway.
+    """
+    df = reliable_checkpoint(df)  # read for the statistics, the sample and the scores
+    n, statistics = feature_statistics(df, cols)
+    trees = fit_isolation_forest(standardize(df, cols, statistics), n, id_col, [f"z_{c}" for c in cols], n_trees=n_trees, seed=seed)
+    detector = Detector(statistics, trees)
+    scored = reliable_checkpoint(detector.score(df))
+    threshold = scored.agg(F.percentile_approx("raw_score", 1.0 - contamination, 100000)).first()[0]
+    return replace(detector, threshold=threshold), scored
 
 
 def isolation_scores(df: DataFrame, id_col: str, cols: list[str], contamination: float,
                      n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
-    """Standardise, fit, score; adds ``raw_score`` and ``is_flagged`` (above the 1 - contamination quantile)."""
-    # the standardised rows feed the count, the sample and the scoring, and the
-    # scores feed both the quantile and the flags: checkpoint each once
-    z = reliable_checkpoint(standardize(df, cols))
-    zcols = [f"z_{c}" for c in cols]
-    trees = fit_isolation_forest(z, id_col, zcols, n_trees=n_trees, seed=seed)
-    scored = reliable_checkpoint(score_isolation_forest(z, zcols, trees).drop(*zcols))
-    cut = scored.agg(F.percentile_approx("raw_score", 1.0 - contamination, 100000).alias("_cut"))
-    return scored.crossJoin(F.broadcast(cut)).withColumn("is_flagged", F.col("raw_score") > F.col("_cut")).drop("_cut")
+    """Fit a detector on ``df`` and score it; adds ``raw_score`` and ``is_flagged``."""
+    detector, scored = fit_detector(df, id_col, cols, contamination, n_trees, seed)
+    return scored.withColumn("is_flagged", F.col("raw_score") > F.lit(detector.threshold))
 
 
 def _normalised(raw) -> F.Column:
@@ -271,7 +301,20 @@ def battery_anomalies(batteries: DataFrame, contamination: float = 0.05, n_trees
 def swap_anomalies(swaps: DataFrame, contamination: float = 0.03, n_trees: int = N_TREES) -> DataFrame:
     """Outlying swaps by duration, energy, revenue, pack health and hour, with score, severity and reasons."""
     feats = swap_anomaly_features(swaps)
-    s = isolation_scores(feats, "event_id", SWAP_FEATURES, contamination, n_trees).filter("is_flagged")
+    return _described_swaps(isolation_scores(feats, "event_id", SWAP_FEATURES, contamination, n_trees).filter("is_flagged"))
+
+
+def fit_swap_detector(swaps: DataFrame, contamination: float = 0.03, n_trees: int = N_TREES) -> Detector:
+    """The detector of ``swap_anomalies``, to keep and apply to later swaps."""
+    return fit_detector(swap_anomaly_features(swaps), "event_id", SWAP_FEATURES, contamination, n_trees)[0]
+
+
+def score_new_swaps(swaps: DataFrame, detector: Detector) -> DataFrame:
+    """Outlying swaps by a detector fitted earlier; each swap is judged by itself, whatever comes with it."""
+    return _described_swaps(detector.flag(swap_anomaly_features(swaps)))
+
+
+def _described_swaps(flagged: DataFrame) -> DataFrame:
     score = _normalised(F.col("raw_score"))
     reasons = _reasons(
         [
@@ -282,7 +325,7 @@ def swap_anomalies(swaps: DataFrame, contamination: float = 0.03, n_trees: int =
         ],
         "statistical outlier",
     )
-    return s.select(
+    return flagged.select(
         "event_id", F.lit("suspicious_swap").alias("anomaly_type"), score.alias("score"),
         F.when(score > 0.75, "critical").when(score > 0.45, "warning").otherwise("info").alias("severity"),
         reasons.alias("description"),

@@ -7,6 +7,7 @@ bins, depth-wise growth, row and column subsampling, L2-regularised leaves.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,6 +33,17 @@ class Booster:
     edges: list = field(default_factory=list)
     trees: list = field(default_factory=list)
 
+    def to_json(self) -> str:
+        """All that ``predict`` needs, as text that keeps every digit."""
+        return json.dumps({"rate": self.params.learning_rate, "base": self.base, "edges": [e.tolist() for e in self.edges],
+                           "trees": [[part.tolist() for part in tree] for tree in self.trees]})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Booster":
+        held = json.loads(text)
+        return cls(BoosterParams(learning_rate=held["rate"]), held["base"], [np.array(e) for e in held["edges"]],
+                   [tuple(map(np.array, tree)) for tree in held["trees"]])
+
     # binning -------------------------------------------------------------
     def _fit_bins(self, X: np.ndarray) -> None:
         qs = np.linspace(0, 1, self.params.n_bins + 1)[1:-1]

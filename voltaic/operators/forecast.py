@@ -132,8 +132,8 @@ def ewm_features(series: DataFrame) -> DataFrame:
     return with_ewm(series).select("station_id", "date", "ewm_7", "ewm_30")
 
 
-def feature_rows(series: DataFrame, y: str = "daily_swaps", keep: tuple = ()) -> DataFrame:
-    """All 30 model features per station-day, warm-up rows dropped.
+def feature_rows(series: DataFrame, y: str = "daily_swaps", keep: tuple = (), warmup: int = WARMUP) -> DataFrame:
+    """All 30 model features per station-day, the first ``warmup`` rows of each station dropped.
 
     One pass: the lag, rolling and EWM windows share the station partitioning,
     so Spark plans a single exchange for them.
@@ -141,7 +141,7 @@ def feature_rows(series: DataFrame, y: str = "daily_swaps", keep: tuple = ()) ->
     w = _by_station()
     cols = {**calendar_columns(), **lag_rolling_columns(y), "_idx": F.row_number().over(w)}
     out = with_ewm(series, y).select("station_id", "date", y, *keep, *[c.alias(n) for n, c in cols.items()], "ewm_7", "ewm_30")
-    return out.filter(F.col("_idx") > WARMUP).drop("_idx")
+    return out.filter(F.col("_idx") > warmup).drop("_idx")
 
 
 def lag_rolling_features(series: DataFrame) -> DataFrame:
@@ -200,53 +200,105 @@ FORECAST_SCHEMA = (
 )
 
 
+def _rounded(v, digits: int):
+    """Half away from zero, as ``round_half_away``."""
+    return np.sign(v) * np.floor(np.abs(v) * 10**digits + 0.5 + 1e-7) / 10**digits
+
+
+def _xy(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return rows[FEATURES].to_numpy(dtype=float), rows["daily_swaps"].to_numpy(dtype=float)
+
+
+def _backtest(x: np.ndarray, y: np.ndarray, params: BoosterParams, k: int) -> dict:
+    """Mean metrics over ``k`` expanding folds; null where there are too few rows for one."""
+    n, found = len(y), []
+    s = n // (k + 1)
+    for start in range(n - k * s, n, s) if s else ():
+        if start > 0:
+            found.append(_metrics(y[start:start + s], Booster(params).fit(x[:start], y[:start]).predict(x[start:start + s])))
+    means = _rounded(np.mean(found, axis=0), 3) if found else [None] * 3
+    return dict(zip(("mae", "rmse", "mape"), means))
+
+
+def _band(rows: pd.DataFrame, model: Booster, deviation: float) -> pd.DataFrame:
+    """Forecast of each of ``rows`` with its band."""
+    p = np.maximum(model.predict(rows[FEATURES].to_numpy(dtype=float)), 0.0)
+    return pd.DataFrame({
+        "station_id": rows["station_id"].to_numpy(), "date": rows["date"].to_numpy(), "predicted_swaps": _rounded(p, 1),
+        "confidence_lower": _rounded(np.maximum(0.0, p - 1.645 * deviation), 1),
+        "confidence_upper": _rounded(p + 1.645 * deviation, 1)})
+
+
+def _deviation(y: np.ndarray) -> float:
+    return float(np.std(y, ddof=1)) if len(y) > 1 else 0.0
+
+
 def _fit_station(params: BoosterParams, k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
-        hist = pdf[~pdf["_future"]]
-        fut = pdf[pdf["_future"]]
-        X = hist[FEATURES].to_numpy(dtype=float)
-        y = hist["daily_swaps"].to_numpy(dtype=float)
-        n = len(hist)
-        s = n // (k + 1)
-        maes, rmses, mapes = [], [], []
-        for j in range(k):
-            start = n - (k - j) * s
-            if s == 0 or start <= 0:
-                continue
-            model = Booster(params).fit(X[:start], y[:start])
-            p = model.predict(X[start:start + s])
-            m = _metrics(y[start:start + s], p)
-            maes.append(m[0])
-            rmses.append(m[1])
-            mapes.append(m[2])
-        final = Booster(params).fit(X, y)
-        pred = np.maximum(final.predict(fut[FEATURES].to_numpy(dtype=float)), 0.0)
-        sd = float(np.std(y, ddof=1)) if n > 1 else 0.0
-
-        def r1(v):
-            return np.sign(v) * np.floor(np.abs(v) * 10 + 0.5 + 1e-7) / 10
-
-        def r3(v):
-            return float(np.sign(v) * np.floor(abs(v) * 1000 + 0.5 + 1e-7) / 1000)
-
-        p1 = r1(pred)
-        return pd.DataFrame(
-            {
-                "station_id": fut["station_id"].to_numpy(),
-                "date": fut["date"].to_numpy(),
-                "predicted_swaps": p1,
-                "confidence_lower": r1(np.maximum(0.0, pred - 1.645 * sd)),
-                "confidence_upper": r1(pred + 1.645 * sd),
-                "mae": r3(np.mean(maes)) if maes else None,
-                "rmse": r3(np.mean(rmses)) if rmses else None,
-                "mape": r3(np.mean(mapes)) if mapes else None,
-            }
-        )
+        x, y = _xy(pdf[~pdf["_future"]])
+        return _band(pdf[pdf["_future"]], Booster(params).fit(x, y), _deviation(y)).assign(**_backtest(x, y, params, k))
 
     return run
 
 
+def backtest(series: DataFrame, k: int = 5, params: BoosterParams | None = None) -> DataFrame:
+    """Backtest metrics of the learned model per station, over the folds of ``time_series_folds``.
+
+    Stations with too few days for a fold have no row.
+    """
+    params = params or BoosterParams()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = _backtest(*_xy(pdf.sort_values("date")), params, k)
+        return pd.DataFrame([{"station_id": pdf["station_id"].iloc[0], "folds": k, **found}])
+
+    rows = spread_by(reliable_checkpoint(feature_rows(series)), "station_id")
+    return rows.groupBy("station_id").applyInPandas(run, "station_id string, folds int, mae double, rmse double, mape double").where(
+        "mae is not null")
+
+
+def train_models(series: DataFrame, params: BoosterParams | None = None, min_history: int = WARMUP + 6) -> DataFrame:
+    """One model per station with at least ``min_history`` days: ``station_id, model, mean, deviation, trained_through``.
+
+    ``model`` is text; mean and deviation are those of demand over the training rows.
+    """
+    params = params or BoosterParams()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        x, y = _xy(pdf)
+        return pd.DataFrame({"station_id": pdf["station_id"].iloc[:1], "model": Booster(params).fit(x, y).to_json(), "mean": y.mean(),
+                             "deviation": _deviation(y), "trained_through": pdf["date"].iloc[-1]})
+
+    rows = spread_by(reliable_checkpoint(feature_rows(series, warmup=0).withColumn(
+        "_n", F.row_number().over(_by_station())).withColumn("_days", F.count(F.lit(1)).over(Window.partitionBy("station_id"))).where(
+        (F.col("_n") > WARMUP) & (F.col("_days") >= min_history)).drop("_n", "_days")), "station_id")
+    return rows.groupBy("station_id").applyInPandas(
+        run, "station_id string, model string, mean double, deviation double, trained_through date")
+
+
+def forecast_from_models(models: DataFrame, series: DataFrame, as_of=None, horizon: int = 7) -> DataFrame:
+    """Forecast D..D+horizon-1 from ``models`` without training: one row per model and day.
+
+    ``series`` gives the features; days to come carry the mean that is stored with the model.
+    """
+    a = AsOf.of(as_of)
+    days = F.explode(F.sequence(F.lit(a.day), F.lit(a.date(horizon - 1)))).alias("date")
+    future = models.select("station_id", days, F.col("mean").alias("daily_swaps"), F.lit(True).alias("_future"))
+    known = series.join(models.select("station_id"), "station_id", "left_semi").select(
+        "station_id", "date", F.col("daily_swaps").cast("double").alias("daily_swaps"), F.lit(False).alias("_future"))
+    rows = feature_rows(known.unionByName(future), keep=("_future",), warmup=0).where("_future")
+
+    def run(own: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        held = stored.iloc[0]
+        return _band(own, Booster.from_json(held["model"]), held["deviation"]).assign(trained_through=held["trained_through"])
+
+    found = rows.groupBy("station_id").cogroup(models.groupBy("station_id")).applyInPandas(
+        run, "station_id string, date date, predicted_swaps double, confidence_lower double, confidence_upper double, trained_through date")
+    return found.withColumn("day_name", F.date_format("date", "EEEE"))
+
+
 def forecast_demand(series: DataFrame, as_of=None, horizon: int = 7, params: BoosterParams | None = None,
                     model_version: str = MODEL_VERSION, k: int = 5, min_history: int = WARMUP + 1) -> DataFrame:
     """Forecast D..D+horizon-1 per station with a +-1.645 demand-deviation band and backtest metrics.

@@ -400,7 +400,13 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.backtest_metrics(forecast.forecast_demand(_series(spark, data_dir)))
+    return forecast.backtest(_series(spark, data_dir))
+
+
+def forecast_from_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    swaps = i.swaps(["station_id", "timestamp", "outcome"], A.midnight(-372), A.ts)
+    return runs.stored_model_forecast(spark, swaps, i.stations(), job_dir(spark, "demand_models", data_dir))
 
 
 def network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,6 +432,11 @@ def swap_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.swap_anomalies(Inputs(spark, data_dir).swaps(SWAP_FEATURE_INPUTS))
 
 
+def score_new_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    swaps = Inputs(spark, data_dir).swaps(SWAP_FEATURE_INPUTS)
+    return runs.score_new_swaps_run(spark, swaps, job_dir(spark, "swap_detector", data_dir))
+
+
 def station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.station_anomalies(Inputs(spark, data_dir).first_stations())
 

@@ -79,6 +79,29 @@ def anomaly_scan_run(spark: SparkSession, batteries: DataFrame, swaps: DataFrame
     return records
 
 
+def stored_model_forecast(spark: SparkSession, swaps: DataFrame, stations: DataFrame, store: str, as_of=None,
+                          age_days: int = 7) -> DataFrame:
+    """Train and store a model per station as of ``age_days`` ago, then forecast from ``as_of`` with the stored ones."""
+    a = AsOf.of(as_of)
+    then = AsOf.of(a.days_before(age_days))
+    version = f"{forecast.MODEL_VERSION}_{then.date(-1):%Y%m%d}"
+    models = forecast.train_models(forecast.demand_series(swaps, stations, then))
+    writers.publish_versioned({"models": models.withColumn("model_version", F.lit(version))}, store, version)
+    stored = writers.read_current(spark, store, "models")
+    found = forecast.forecast_from_models(stored, forecast.demand_series(swaps, stations, a), a)
+    return found.select("station_id", "date", "day_name", "predicted_swaps", "confidence_lower", "confidence_upper",
+                        F.lit(version).alias("model_version"), "trained_through")
+
+
+def score_new_swaps_run(spark: SparkSession, swaps: DataFrame, store: str, as_of=None, days: int = 30) -> DataFrame:
+    """Fit a detector on the swaps before the last ``days``, store it, and judge the later ones by the stored one."""
+    a = AsOf.of(as_of)
+    ts, start = F.col("timestamp"), F.lit(a.midnight(-days))
+    anomaly.fit_swap_detector(swaps.filter(ts < start)).save(spark, store, f"before={a.midnight(-days):%Y%m%d}")
+    stored = anomaly.Detector.load(spark, store, anomaly.SWAP_FEATURES)
+    return anomaly.score_new_swaps(swaps.filter((ts >= start) & (ts <= a.lit)), stored)
+
+
 def rebalancing_run(spark: SparkSession, stations: DataFrame, forecasts: DataFrame, store: str, as_of=None,
                     max_km: float = 50.0, model_version: str = "gbt_v2.4") -> DataFrame:
     """Plan transfers region by region, store the plan as pending transfers at ``as_of``, report the method."""
