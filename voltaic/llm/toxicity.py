@@ -4,7 +4,8 @@ One logistic model per category, in a fixed order.  Each model sees which tellin
 probabilities of all earlier categories.  While training, those probabilities are out-of-fold predictions, so a
 later model learns how far to trust them on texts that the earlier models never saw.
 
-Terms are words and word beginnings, chosen by how much more often they occur in toxic training texts.
+Terms are words and word beginnings, chosen by how much more often they occur in toxic training texts.  A term is
+passed over if a beginning of it was chosen that is as rare in clean texts, so an inflected word takes one place.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from voltaic.llm.common import documents, fold, labelled, staged
 
 WORD = re.compile(r"[^\W\d_]+")
-STEMS = (6, 7, 8)  # lengths of the word beginnings that count as terms
+STEMS = (4, 5, 6, 7, 8)  # lengths of the word beginnings that count as terms
 TERMS = 256
 TRAINING_ROWS = 20_000  # bound of the labelled sample that the chain is fitted on
 FOLDS = 3
@@ -46,7 +47,7 @@ class Chain:
 
 def terms_of(text: str) -> set[str]:
     words = set(WORD.findall(text.lower()))
-    return words.union(w[:n] + "*" for w in words if len(w) > STEMS[0] for n in STEMS if len(w) > n)
+    return words.union(w[:n] + "*" for w in words for n in STEMS if len(w) >= n)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -101,8 +102,15 @@ def telling_terms(rows: DataFrame, limit: int = TERMS) -> list[str]:
     counts = (rows.mapInPandas(_tally, "term string, in_toxic long, in_clean long")
               .groupBy("term").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
               .where((F.col("in_toxic") >= 3) & (F.col("in_toxic") > n * share)))
-    top = counts.orderBy(gain.desc(), "term").limit(limit).select("term").collect()
-    return sorted(r[0] for r in top)
+    clean = F.col("in_clean") / n
+    top = counts.orderBy(gain.desc(), F.length("term"), F.desc("term")).limit(16 * limit).select("term", clean).collect()
+    chosen: dict[str, float] = {}
+    for term, share_clean in top:
+        word = term.rstrip("*")
+        shorter = [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
+        if len(chosen) < limit and all(chosen.get(t, 2.0) > share_clean for t in shorter):
+            chosen[term] = share_clean
+    return sorted(chosen)
 
 
 def matrix(texts: list[str], terms: list[str]) -> np.ndarray:
