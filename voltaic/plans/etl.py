@@ -127,9 +127,8 @@ def run_etl(spark: SparkSession, src_dir: str, target: str, as_of=None) -> DataF
     t0 = time.time()
     try:
         order = [n for n in ("stations", "batteries", "vehicles", "swap_events") if n in engineered]
-        # engineered columns are not stored, so the stored form comes from the
-        # clean tables and the derived columns are never computed for nothing
-        tables = {n: stored_form(n, clean[n]) for n in order}
+        # derived columns are not stored, so the optimizer leaves them out of the writes
+        tables = {n: stored_form(n, engineered[n]) for n in order}
         rows = writers.publish_versioned(tables, target, version, partition_by={"swap_events": ["swap_date"]})
     except Exception as exc:
         fail("load_to_db", t0, n_raw, exc)

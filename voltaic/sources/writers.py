@@ -14,11 +14,14 @@ the same code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 POINTER = "_CURRENT"  # pointer files are named _CURRENT-0000000001, -0000000002, ...
 
 
@@ -193,4 +196,5 @@ def store_append(spark: SparkSession, new_rows: DataFrame, path: str, keys: list
         spark.read.parquet(staging).write.mode("append").parquet(path)
     fs, p, _ = _fs(spark, staging)
     fs.delete(p, True)
+    log.info("%s: %d rows inserted, %d skipped", path, inserted, offered - inserted)
     return inserted, offered - inserted
