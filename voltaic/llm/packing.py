@@ -3,8 +3,9 @@
 Only the histogram of piece lengths matters for that, and it has one entry per length whatever the corpus's size.
 The configuration linear program over it asks how often to use each way of filling a sequence.  Multiplicative
 weights solve it: lengths that are behind weigh more, and a knapsack by dynamic programming finds the filling worth
-most.  Whole uses are kept, and best fit packs the few pieces that rounding leaves.  The plan, a list of fillings,
-goes to all executors, where every piece finds its place from its rank among the pieces of its length.
+most.  Whole uses are kept, and the program is solved again for the pieces that rounding leaves, until hardly any use
+is whole; best fit packs the last few.  The plan, a list of fillings, goes to all executors, where every piece finds its
+place from its rank among the pieces of its length.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from voltaic.llm.common import documents, staged
 
 LENGTH = 1024
 END_OF_TEXT = 2
-ROUNDS, RATE = 60, 0.5  # of the multiplicative weights
+ROUNDS, RATE = 25, 0.1  # of the multiplicative weights
+WORTHWHILE = 0.1  # least share of the pieces left that a solution has to place for the program to be solved again
 SPREAD = 1024  # parts that the pieces of one length are numbered in
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -75,28 +77,18 @@ def filled(first: int, room: int, last: np.ndarray) -> tuple[int, ...]:
     return tuple(sorted(lengths))
 
 
-def solve(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, int]]:
-    """Fillings of a sequence and how often to use each, so that all ``counts[length]`` pieces are placed.
+def fractional(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> dict[tuple[int, ...], float]:
+    """How often to use each filling of a sequence, in fractions, for ``counts[length]`` pieces.
 
     In each round every length that is behind is served by the best filling around it, at the weights of that
     round; lengths served since weigh less in the next.
     """
-    counts = counts.astype(np.int64).copy()
-    used = []
-    if counts[room]:
-        whole = np.zeros(room + 1, np.int64)
-        whole[room] = 1
-        used.append((whole, int(counts[room])))
-        counts[room] = 0
-    have = np.flatnonzero(counts)
-    if not len(have):
-        return used
     share = np.arange(room + 1) / room
     base = np.where(counts > 0, share + (share > 0.5) / 2, 0.0)  # long pieces are the hardest to place
     worth, done, uses = base, np.zeros(room + 1), {}
     for r in range(1, rounds + 1):
         _, last = knapsack(worth, room)
-        for length in have[::-1]:
+        for length in np.flatnonzero(counts)[::-1]:
             if done[length] < r:
                 filling = filled(int(length), room, last)
                 times = (r - done[length]) * counts[length] / filling.count(length)
@@ -106,16 +98,26 @@ def solve(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> list[tuple[np.
                     for n in filling:
                         done[n] += times / counts[n]
         worth = base * np.exp(RATE * (r - done))
-    left, rounded = counts.copy(), []
-    for lengths, times in sorted(uses.items(), key=lambda x: (-x[1], x[0])):
-        filling = np.bincount(lengths, minlength=room + 1)
-        held = filling > 0
-        whole = min(int(times / max(done.max(), rounds)), int((left[held] // filling[held]).min()))
-        if whole:
-            rounded.append((filling, whole))
-            left -= whole * filling
-    # with few pieces of each length hardly a use is whole, and best fit for all can do as well
-    return used + min(rounded + best_fit(left, room), best_fit(counts, room), key=lambda plan: sum(n for _, n in plan))
+    return {filling: times / max(done.max(), rounds) for filling, times in uses.items()}
+
+
+def solve(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, int]]:
+    """Fillings of a sequence and how often to use each, so that all ``counts[length]`` pieces are placed."""
+    left, used = counts.astype(np.int64), []
+    if left[room]:
+        used.append((np.bincount([room]), int(left[room])))
+        left[room] = 0
+    before = np.inf
+    while left.sum() < before * (1 - WORTHWHILE) and left.any():
+        before = left.sum()
+        for lengths, times in sorted(fractional(left, room, rounds).items(), key=lambda x: (-x[1], x[0])):
+            filling = np.bincount(lengths, minlength=room + 1)
+            held = filling > 0
+            whole = min(int(times), int((left[held] // filling[held]).min()))
+            if whole:
+                used.append((filling, whole))
+                left -= whole * filling
+    return used + best_fit(left, room)
 
 
 def best_fit(counts: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
