@@ -3,8 +3,8 @@
 Only the histogram of piece lengths matters for that, and it has one entry per length whatever the corpus's size.
 The configuration linear program over it asks how often to use each way of filling a sequence.  Multiplicative
 weights solve it: lengths that are behind weigh more, and a knapsack by dynamic programming finds the filling worth
-most.  Whole uses are kept, and the program is solved again for the pieces that rounding leaves, until hardly any use
-is whole; best fit packs the last few.  The plan, a list of fillings, goes to all executors, where every piece finds its
+most.  Whole uses are kept, and the program is solved again for the pieces that rounding leaves, as long as that
+places at least half of them; best fit packs the rest.  The plan, a list of fillings, goes to all executors, where every piece finds its
 place from its rank among the pieces of its length.
 """
 
@@ -25,7 +25,7 @@ from voltaic.llm.common import documents, staged
 LENGTH = 1024
 END_OF_TEXT = 2
 ROUNDS, RATE = 25, 0.1  # of the multiplicative weights
-WORTHWHILE = 0.1  # least share of the pieces left that a solution has to place for the program to be solved again
+WORTHWHILE = 0.5  # least share of the pieces left that a solution has to place for the program to be solved again
 SPREAD = 1024  # parts that the pieces of one length are numbered in
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
