@@ -4,8 +4,8 @@ Only the histogram of piece lengths matters for that, and it has one entry per l
 The configuration linear program over it asks how often to use each way of filling a sequence.  Multiplicative
 weights solve it: lengths that are behind weigh more, and a knapsack by dynamic programming finds the filling worth
 most.  Whole uses are kept, and the program is solved again for the pieces that rounding leaves, as long as that
-places at least half of them; best fit packs the rest.  The plan, a list of fillings, goes to all executors, where every piece finds its
-place from its rank among the pieces of its length.
+places at least half of them; best fit packs the rest.  The plan, a list of fillings, goes to all executors, where
+every piece finds its place from its rank among the pieces of its length.
 """
 
 from __future__ import annotations
