@@ -49,6 +49,13 @@ def test_notice_in_a_long_text(spark, change, found):
     assert all(r.coverage >= 0.8 and r.first_word >= 2990 for r in got)
 
 
+@pytest.mark.parametrize("notice, license", [
+    ("Distributed under the MIT License.", "MIT"), ("Available under CC BY-NC 4.0.", "CC-BY-NC-4.0")])
+def test_short_notice_with_one_word_changed(spark, notice, license):
+    docs = spark.createDataFrame([(1, f"{words(1, 50)} {notice} {words(2, 50)}")], "doc_id long, text string")
+    assert [(r.license, r.coverage) for r in licenses.scan_licenses(docs).collect()] == [(license, 0.8)]
+
+
 def test_texts_without_a_notice(spark):
     assert licenses.scan_licenses(odd_documents(spark)).count() == 0
     assert licenses.scan_licenses(no_documents(spark)).count() == 0

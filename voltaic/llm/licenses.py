@@ -85,13 +85,18 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def least_aligned(size: int, coverage: float) -> int:
+    """Fewest words of a template of ``size`` words that reach ``coverage``."""
+    return int(np.ceil(coverage * size - 1e-9))
+
+
 def find_notice(words: list[str], template: list[str], coverage: float = COVERAGE) -> tuple[float, int, int] | None:
     """Best coverage of ``template`` in ``words`` with the words it spans, or None under ``coverage``.
 
     Of equally good places the first counts.
     """
     known, size = set(template), len(template)
-    need = int(np.ceil(coverage * size - 1e-9))
+    need = least_aligned(size, coverage)
     hits = np.cumsum([0, *(w in known for w in words)])
     reach = size + size // 2
     start = np.arange(len(words))
@@ -101,7 +106,7 @@ def find_notice(words: list[str], template: list[str], coverage: float = COVERAG
     for i in starts:
         pairs = align(words[i:i + reach], template)
         share = len(pairs) / size
-        if share >= coverage and (found is None or share > found[0]):
+        if len(pairs) >= need and (found is None or share > found[0]):
             found = (share, int(i + pairs[0][0]), int(i + pairs[-1][0] + 1))
             if share == 1:
                 break
@@ -117,15 +122,16 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, cove
     templates = [(name, words_of(t)) for name, texts in notices.items() for t in texts]
 
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = [(name, t, set(t)) for name, t in templates]
+        known = [(name, t, Counter(t), len(t) - least_aligned(len(t), coverage)) for name, t in templates]
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"].array, rows["text"].fillna("")):
                 words = words_of(text)
                 own, top = set(words), {}
-                for name, template, kinds in known:
-                    missing = sum(w not in own for w in template) if len(kinds & own) * 2 >= len(kinds) else len(template)
-                    if missing <= len(template) * (1 - coverage) and (found := find_notice(words, template, coverage)):
+                for name, template, times, spare in known:
+                    absent = times.keys() - own
+                    if len(absent) <= spare and sum(times[w] for w in absent) <= spare and (
+                            found := find_notice(words, template, coverage)):
                         top[name] = max(top.get(name, found), found, key=lambda f: f[0])
                 out += [(doc_id, name, c, i, j, " ".join(words[i:j])) for name, (c, i, j) in top.items()]
             yield pd.DataFrame(out, columns=["doc_id", "license", "coverage", "first_word", "end_word", "notice"]).astype({"doc_id": "Int64"})
