@@ -56,6 +56,44 @@ def test_short_notice_with_one_word_changed(spark, notice, license):
     assert [(r.license, r.coverage) for r in licenses.scan_licenses(docs).collect()] == [(license, 0.8)]
 
 
+GNU_HEADER = (
+    "This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as "
+    "published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.")
+
+
+@pytest.mark.parametrize("notice, license", [
+    (GNU_HEADER.format("program", ":", "General", ",", "3"), "GPL-3.0"),
+    (GNU_HEADER.format("program", ";", "General", ";", "2"), "GPL-2.0"),
+    (GNU_HEADER.format("library", ";", "Lesser General", ";", "2.1"), "LGPL-2.1"),
+    (GNU_HEADER.format("program", ":", "Lesser General", ",", "3"), "LGPL-3.0"),
+    (GNU_HEADER.format("program", ":", "Affero General", ",", "3"), "AGPL-3.0"),
+    ("Released under the GNU General Public License v2.", "GPL-2.0"),
+    (licenses.BSD.replace("Redistributions", "* Redistributions"), "BSD-2-Clause"),
+    (licenses.BSD + " 3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote "
+     "products derived from this software without specific prior written permission.", "BSD-3-Clause"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", "MPL-2.0"),
+    ("Text is available under CC BY 4.0.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("To the extent possible under law, Example Inc. has waived all copyright and related or neighboring rights to this work.", "CC0-1.0"),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, "
+     "compile, sell, or\ndistribute this software, either in source code form or as a compiled\nbinary, for any purpose, "
+     "commercial or non-commercial, and by any\nmeans.", "Unlicense"),
+    ("Released under the Example License.", None),
+    ("Licensed under the Example License, Version 2.0.", None),
+])
+def test_common_notices_are_told_apart(spark, notice, license):
+    docs = spark.createDataFrame([(1, f"{words(1, 50)} {notice} {words(2, 50)}")], "doc_id long, text string")
+    assert [r.license for r in licenses.scan_licenses(docs).collect()] == [license] * bool(license)
+
+
+def test_each_license_of_a_text_has_a_row(spark):
+    lesser, general = (GNU_HEADER.format("program", ":", kind, ",", "3") for kind in ("Lesser General", "General"))
+    docs = spark.createDataFrame([(1, f"{lesser} {words(1, 90)} {general} {words(2, 9)} {general}")], "doc_id long, text string")
+    found = {r.license: (r.coverage, r.first_word) for r in licenses.scan_licenses(docs).collect()}
+    size = len(licenses.words_of(lesser))
+    assert found == {"LGPL-3.0": (1, 0), "GPL-3.0": (1, size + 90)}
+
+
 def test_texts_without_a_notice(spark):
     assert licenses.scan_licenses(odd_documents(spark)).count() == 0
     assert licenses.scan_licenses(no_documents(spark)).count() == 0
