@@ -54,7 +54,14 @@ def test_index_finds_every_close_pair(spark, distance):
 
 def test_one_document_of_each_group_stays(spark):
     docs = odd_documents(spark)
-    groups = {r.component_id for r in simhash.near_duplicates(docs, 3, 2).collect()}
+    prints = {plain_fingerprint(r.text) for r in docs.collect()}
+    groups = set(plain_groups([(fp, fp) for fp in prints], 2).values())
     kept = simhash.one_per_group(docs, 3, 2)
     assert kept.columns == docs.columns and kept.count() == len(groups)
     assert simhash.one_per_group(no_documents(spark), 3, 2).count() == 0
+
+
+def test_different_texts_stay_without_an_id_or_with_a_shared_one(spark):
+    texts = [(None, words(1, 50)), (None, words(2, 50)), (7, words(3, 50)), (7, words(4, 50))]
+    docs = spark.createDataFrame(texts + texts[:1] + texts[2:3], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.one_per_group(docs, 3, 2).collect()), key=str) == sorted(texts, key=str)

@@ -155,12 +155,16 @@ def linked_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def groups_of(rows: DataFrame, distance: int) -> DataFrame:
-    """``fp, component_id`` for each fingerprint of ``rows(doc_id, fp)``: the smallest id reachable over links."""
+    """``fp, group, component_id`` for each fingerprint of ``rows(doc_id, fp)``.
+
+    ``group`` is the smallest fingerprint reachable over links, ``component_id`` the smallest id.  Only ``group`` tells
+    groups apart: those without ids, or with an id in common, have the same ``component_id``.
+    """
     prints = staged(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
     groups = connected(linked_fingerprints(prints, distance)).withColumnsRenamed({"node": "fp", "component": "group"})
     named = prints.join(groups, "fp", "left").withColumn("group", F.coalesce("group", "fp"))
     least = named.groupBy("group").agg(F.min("first").alias("component_id"))
-    return named.join(least, "group").select("fp", "component_id")
+    return named.join(least, "group").select("fp", "group", "component_id")
 
 
 def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
@@ -178,7 +182,7 @@ def one_per_group(docs: DataFrame, words: int, distance: int) -> DataFrame:
     rows = staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
                               fingerprint_of(F.col("text"), words).alias("fp")))
     ids = rows.select("doc.doc_id", "row", "fp")
-    kept = ids.join(groups_of(ids, distance), "fp").groupBy("component_id").agg(F.min_by("row", F.struct(
+    kept = ids.join(groups_of(ids, distance), "fp").groupBy("group").agg(F.min_by("row", F.struct(
         F.col("doc_id").isNull(), "doc_id", "row")).alias("row")).select("row")
     return rows.join(kept, "row").select("doc.*")
 
