@@ -58,3 +58,15 @@ def test_mixed_documents_hold_the_words_taken(spark, tmp_path):
     taken = mixing.mix_sources(spark, folder).agg(F.sum("size")).first()[0]
     assert sum(len(r.text.split()) for r in rows) == pytest.approx(1.5 * taken, rel=0.02)
     assert mixing.mixed_documents(no_documents(spark)).count() == 0
+
+
+def test_passages_stand_as_in_the_text(spark):
+    gaps = ["\n\n", " ", "  ", " ", "\t"]
+    texts = {i: "\n " + "".join(f"d{i}w{k}{gaps[k % 5]}" for k in range(300)) for i in range(12)}
+    docs = spark.createDataFrame([(i, t, "abc"[i % 3]) for i, t in texts.items()], "doc_id long, text string, source string")
+    rows = mixing.mixed_documents(docs, block=16).collect()
+    assert all(r.text in texts[r.doc_id] for r in rows)
+    once = [(r.doc_id, r.text) for r in rows if r.source == "b"]  # gives 1000 of its 1200 words
+    taken = [w for _, t in once for w in t.split()]
+    assert len(taken) == len(set(taken)) == pytest.approx(1000, abs=16) and len(once) > 4
+    assert not any(i == j and s + t in texts[i] for i, s in once for j, t in once)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from voltaic.llm.common import documents, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"  # with the white space after it, the first also before
 WEIGHTS = (3, 1, 2)  # of the sources by code point, repeating; a null source comes last
 VOLUME = 1.5  # words of the mix per word of the corpus
 REPEATS = 2.0  # most words taken per word of a source
@@ -123,19 +124,22 @@ def source_sizes(rows: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, block: int = 512) -> DataFrame:
     """The mix as documents, with the columns of ``docs(doc_id, text, source, ...)``.
 
-    A document comes once for each turn in which the mix takes words of it, and holds those words in their order:
-    the text as it is where all are taken, else joined by single spaces.  ``n_chars``, if there, is kept true.
+    Each turn in which the mix takes words of a document gives one row for every unbroken run of them: that passage of
+    the text as it is, white space included.  ``n_chars``, if there, is kept true.
     """
     rows = staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
                               word_count("text").alias("size")))
     sized = rows.select("row", "doc.doc_id", "doc.source", "size")
     pieces = mix(sized, targets(source_sizes(sized)), block)
-    taken = pieces.groupBy("row", "turn").agg(F.sum("words").alias("held"),
-                                              F.array_sort(F.collect_list(F.struct("start", "words"))).alias("parts"))
-    words = F.split(F.regexp_replace("doc.text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
-    text = F.when(F.col("held") == F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.flatten(F.transform(
-        "parts", lambda p: F.slice("words", (p["start"] + 1).cast("int"), p["words"].cast("int")))), " "))
-    out = rows.join(taken, "row").withColumn("words", F.when(F.col("held") < F.col("size"), words)).withColumn("new", text)
+    taken = pieces.groupBy("row", "turn").agg(F.sum("words").alias("held"), F.array_sort(F.collect_list("start")).alias("starts"),
+                                              F.array_sort(F.collect_list(F.col("start") + F.col("words"))).alias("ends"))
+    # a run starts where no piece ends, and ends where none starts
+    runs = F.arrays_zip(F.array_except("starts", "ends").alias("start"), F.array_except("ends", "starts").alias("end"))
+    # the words are an argument of the outer function, so a text is split once and not for each of its runs
+    passages = F.transform(F.array(F.regexp_extract_all("doc.text", F.lit(SPACED_WORD), F.lit(0))), lambda words: F.transform(
+        runs, lambda r: F.array_join(F.slice(words, (r["start"] + 1).cast("int"), (r["end"] - r["start"]).cast("int")), "")))[0]
+    out = rows.join(taken, "row").select("doc", F.explode(
+        F.when(F.col("held") == F.col("size"), F.array("doc.text")).otherwise(passages)).alias("new"))
     new = {"text": F.col("new"), "n_chars": F.length("new").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
     return out.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
