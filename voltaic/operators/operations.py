@@ -158,9 +158,10 @@ def battery_trips(swaps: DataFrame, as_of=None) -> DataFrame:
         F.struct(F.col("battery_out_id").alias("battery_id"), F.lit(True).alias("handed_out")),
         F.struct(F.col("battery_in_id").alias("battery_id"), F.lit(False).alias("handed_out"))))
     named = e.select("event_id", "timestamp", "vehicle_id", roles.alias("r")).select(
-        "event_id", "timestamp", "vehicle_id", "r.battery_id", "r.handed_out").filter("battery_id is not null")
+        "event_id", "timestamp", "vehicle_id", "r.battery_id", "r.handed_out").filter("battery_id is not null or handed_out")
+    unknown = F.when(F.col("battery_id").isNull(), F.col("event_id"))  # packs without an id are all different
     after = F.lead(F.struct("event_id", "timestamp", "vehicle_id", "handed_out")).over(
-        Window.partitionBy("battery_id").orderBy("timestamp", "event_id"))
+        Window.partitionBy("battery_id", unknown).orderBy("timestamp", "event_id"))
     trips = named.withColumn("after", after).filter("handed_out")
     taken_back = ~F.col("after.handed_out")
     return trips.select(

@@ -365,10 +365,14 @@ def fleet_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- demand forecasting ----------------------------------------------------------
 
 
+def _year_of_swaps(i: Inputs) -> DataFrame:
+    """Clean events of the 365 days that demand series cover."""
+    return i.swaps(["station_id", "timestamp", "outcome"], A.midnight(-365), A.ts)
+
+
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    swaps = i.swaps(["station_id", "timestamp", "outcome"], A.midnight(-365), A.ts)
-    return forecast.demand_series(swaps, i.stations())
+    return forecast.demand_series(_year_of_swaps(i), i.stations())
 
 
 def demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,7 +447,7 @@ def station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return anomaly.anomaly_report(i.batteries(), i.swaps(), i.first_stations())
+    return anomaly.anomaly_report(i.batteries(), i.swaps(SWAP_FEATURE_INPUTS), i.first_stations())
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,12 +530,14 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return runs.demand_forecast_run(spark, i.swaps(), i.stations(), job_dir(spark, "store", data_dir))
+    return runs.demand_forecast_run(spark, _year_of_swaps(i), i.stations(), job_dir(spark, "store", data_dir))
 
 
 def anomaly_scan_run(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return runs.anomaly_scan_run(spark, i.batteries(), i.swaps(), i.stations(), job_dir(spark, "store", data_dir))
+    return runs.anomaly_scan_run(
+        spark, i.batteries(), i.swaps(SWAP_FEATURE_INPUTS), i.first_stations(), job_dir(spark, "store", data_dir)
+    )
 
 
 def rebalancing_run(spark: SparkSession, data_dir: str) -> DataFrame:

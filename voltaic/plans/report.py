@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.asof import AsOf
-from voltaic.operators import analytics, health, rebalance
+from voltaic.operators import analytics, health, quality, rebalance
+from voltaic.session import reliable_checkpoint
 from voltaic.sources import writers
 
-STATION_SHEET = ["station_id", "name", "city", "status", "capacity", "inventory_count", "latitude", "longitude"]
+STATION_SHEET = [
+    "station_id", "name", "city", "capacity", "inventory_count", "status", "utilization_rate", "daily_swaps_7d_avg",
+]
 BATTERY_SHEET = ["battery_id", "chemistry_type", "current_health", "cycle_count", "replacement_risk", "status"]
 
 
@@ -38,12 +41,13 @@ def report_tables(spark: SparkSession, swaps: DataFrame, batteries: DataFrame, s
     """Write every sheet under ``target`` as one published version and return the KPI pairs."""
     a = AsOf.of(as_of)
     kpis = metric_pairs(analytics.network_kpis(swaps, batteries, stations, a))
-    balance = rebalance.station_balance(stations, rebalance.expected_demand(forecasts, a))
-    plan = rebalance.prioritize_transfers(rebalance.optimal_transfers(balance)[0], balance)
+    balance = reliable_checkpoint(rebalance.station_balance(stations, rebalance.expected_demand(forecasts, a)))
+    # optimal plans can tie: both sheets have to come from the same one
+    plan = reliable_checkpoint(rebalance.prioritize_transfers(rebalance.optimal_transfers(balance)[0], balance))
     sheets = {
         "kpis": kpis,
         "batteries": batteries.select(*BATTERY_SHEET).orderBy("battery_id").limit(battery_rows),
-        "stations": stations.select(*STATION_SHEET),
+        "stations": quality.enrich_stations(stations).select(*STATION_SHEET),
         "fleet_health": fleet_pairs(health.fleet_health_summary(batteries)),
         "transfer_plan": plan,
         "transfer_plan_top": plan.orderBy(F.desc("urgency"), "from_station_id", "to_station_id").limit(plan_rows),

@@ -29,7 +29,7 @@ def demand_forecast_run(spark: SparkSession, swaps: DataFrame, stations: DataFra
                         horizon: int = 7, model_version: str = forecast.MODEL_VERSION) -> DataFrame:
     """Forecast every station with enough history, store new (station, date, version) keys, report the rest."""
     a = AsOf.of(as_of)
-    series = forecast.demand_series(swaps, stations, a)
+    series = reliable_checkpoint(forecast.demand_series(swaps, stations, a))
     fc = forecast.forecast_demand(series, a, horizon=horizon, model_version=model_version,
                                   min_history=forecast.MIN_HISTORY_DAYS)
     fc = reliable_checkpoint(fc)
