@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from voltaic.operators import anomaly, forecast, health, planning
+from voltaic.operators.booster import Booster
 from voltaic.plans import catalog
 from voltaic.plans.inputs import Inputs
 
@@ -231,3 +233,16 @@ def test_swap_detector_flags_planted_extremes(spark, sf001):
     assert sum(e.startswith("planted-") for e in found) == 3
     assert 0.015 <= len(found) / swaps.count() <= 0.06
     assert all(r.severity == ("critical" if r.score > 0.75 else "warning" if r.score > 0.45 else "info") for r in found.values())
+
+
+def test_models_grown_together_equal_those_fitted_alone():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 9, (200, 6)).astype(float), rng.integers(0, 20, 200).astype(float)
+    x[rng.random(x.shape) < 0.05] = np.nan
+    sizes = [12, 60, 200]
+    rows = np.concatenate([np.arange(n) for n in sizes])
+    together = Booster().fit(x[rows], y[rows], np.repeat(np.arange(3), sizes))
+    for k, n in enumerate(sizes):
+        alone = Booster().fit(x[:n], y[:n])
+        assert np.array_equal(together.predict(x, np.full(200, k)), alone.predict(x))
+        assert np.array_equal(Booster.from_json(alone.to_json()).predict(x), alone.predict(x))

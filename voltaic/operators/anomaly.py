@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from voltaic.functions.asof import AsOf
 from voltaic.functions.exprs import clip, hour_peak_flag, md5_id, round_half_away
+from voltaic.functions.medians import exact_medians
 from voltaic.functions.parallel import spread_by
 from voltaic.functions.shipping import ship_by_value
 from voltaic.session import reliable_checkpoint
@@ -69,9 +70,10 @@ def battery_anomaly_features(batteries: DataFrame) -> DataFrame:
             (F.lit(1.0) - F.col("current_health")) / F.greatest(F.col("cycle_count"), F.lit(1)) * 100,
         )
     b = b.select("battery_id", *[F.col(c).cast("double").alias(c) for c in BATTERY_FEATURES])
-    med = b.agg(*[F.median(c).alias(f"_m_{c}") for c in BATTERY_FEATURES])
-    j = b.crossJoin(F.broadcast(med))
-    return j.select("battery_id", *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) for c in BATTERY_FEATURES])
+    b = reliable_checkpoint(b)
+    gaps = b.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in BATTERY_FEATURES]).first()
+    medians = exact_medians(b, [c for c in BATTERY_FEATURES if gaps[c]])
+    return b.select("battery_id", *[F.coalesce(c, F.lit(medians.get(c))).alias(c) for c in BATTERY_FEATURES])
 
 
 def swap_anomaly_features(swaps: DataFrame) -> DataFrame:

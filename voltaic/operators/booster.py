@@ -3,6 +3,11 @@
 Used inside Arrow batches for per-station demand models, where each fit sees a
 few hundred rows.  Squared loss, histogram splits on per-feature quantile
 bins, depth-wise growth, row and column subsampling, L2-regularised leaves.
+
+With so few rows most of the time goes into calls, not arithmetic.  So one
+learner can hold several models that grow side by side: every row names its
+model, each model starts from a root of its own, and one histogram serves the
+nodes of all of them.  Each model comes out as if it had been fitted alone.
 """
 
 from __future__ import annotations
@@ -28,136 +33,127 @@ class BoosterParams:
 
 @dataclass
 class Booster:
+    """``base[k]`` and ``edges[k]`` are the mean and the bin edges of model ``k``; its root in every tree is node ``k``."""
+
     params: BoosterParams = field(default_factory=BoosterParams)
-    base: float = 0.0
+    base: np.ndarray = field(default_factory=lambda: np.zeros(1))
     edges: list = field(default_factory=list)
     trees: list = field(default_factory=list)
 
     def to_json(self) -> str:
         """All that ``predict`` needs, as text that keeps every digit."""
-        return json.dumps({"rate": self.params.learning_rate, "base": self.base, "edges": [e.tolist() for e in self.edges],
+        return json.dumps({"rate": self.params.learning_rate, "base": self.base.tolist(),
+                           "edges": [[e.tolist() for e in own] for own in self.edges],
                            "trees": [[part.tolist() for part in tree] for tree in self.trees]})
 
     @classmethod
     def from_json(cls, text: str) -> "Booster":
         held = json.loads(text)
-        return cls(BoosterParams(learning_rate=held["rate"]), held["base"], [np.array(e) for e in held["edges"]],
-                   [tuple(map(np.array, tree)) for tree in held["trees"]])
-
-    # binning -------------------------------------------------------------
-    def _fit_bins(self, X: np.ndarray) -> None:
-        qs = np.linspace(0, 1, self.params.n_bins + 1)[1:-1]
-        self.edges = [np.unique(np.quantile(X[:, j], qs)) for j in range(X.shape[1])]
-
-    def _bin(self, X: np.ndarray) -> np.ndarray:
-        out = np.empty(X.shape, dtype=np.int32)
-        for j, e in enumerate(self.edges):
-            out[:, j] = np.searchsorted(e, X[:, j], side="right")
+        return cls(BoosterParams(learning_rate=held["rate"]), np.array(held["base"]),
+                   [[np.array(e) for e in own] for own in held["edges"]], [tuple(map(np.array, tree)) for tree in held["trees"]])
+
+    def _bin(self, X: np.ndarray, model: np.ndarray) -> np.ndarray:
+        out = np.zeros(X.shape, dtype=np.int64)
+        for k, edges in enumerate(self.edges):
+            rows = np.flatnonzero(model == k)
+            own = X[rows]
+            for j, e in enumerate(edges):
+                out[rows, j] = np.searchsorted(e, own[:, j], side="right")
         return out
 
-    # training --------------------------------------------------------------
-    def fit(self, X: np.ndarray, y: np.ndarray) -> "Booster":
+    def fit(self, X: np.ndarray, y: np.ndarray, model: np.ndarray | None = None) -> "Booster":
+        """Fit one model for each number in ``model``, which counts from 0; without it, a single one."""
         p = self.params
-        X = np.asarray(X, dtype=float)
+        X = np.nan_to_num(np.asarray(X, dtype=float), posinf=np.inf, neginf=-np.inf)
         y = np.asarray(y, dtype=float)
-        X = np.where(np.isnan(X), 0.0, X)
-        n, m = X.shape
-        rng = np.random.default_rng(p.seed)
-        self._fit_bins(X)
-        B = self._bin(X)
-        nb = p.n_bins + 1
-        self.base = float(y.mean()) if n else 0.0
-        pred = np.full(n, self.base)
+        model = np.zeros(len(y), dtype=np.int64) if model is None else np.asarray(model)
+        rows_of = [np.flatnonzero(model == k) for k in range(model.max(initial=0) + 1)]
+        qs = np.linspace(0, 1, p.n_bins + 1)[1:-1]
+        self.edges = [[np.unique(q) for q in np.quantile(X[rows], qs, axis=0).T] if rows.size else [] for rows in rows_of]
+        self.base = np.array([y[rows].mean() if rows.size else 0.0 for rows in rows_of])
         self.trees = []
+        bins = self._bin(X, model)
+        cells = bins + np.arange(X.shape[1]) * (p.n_bins + 1)
+        draws = [np.random.default_rng(p.seed) for _ in rows_of]
+        pred = self.base[model]
         for _ in range(p.n_trees):
-            g = pred - y
-            rows = np.flatnonzero(rng.random(n) < p.subsample) if p.subsample < 1 else np.arange(n)
-            if rows.size == 0:
-                rows = np.arange(n)
-            cols = np.flatnonzero(rng.random(m) < p.colsample) if p.colsample < 1 else np.arange(m)
-            if cols.size == 0:
-                cols = np.arange(m)
-            tree = self._grow(B, g, rows, cols, nb)
+            rows, cols = [], np.ones((len(rows_of), X.shape[1]), dtype=bool)
+            for k, (draw, own) in enumerate(zip(draws, rows_of)):
+                some = own[draw.random(own.size) < p.subsample] if p.subsample < 1 else own
+                rows.append(some if some.size else own)
+                if p.colsample < 1 and (few := draw.random(X.shape[1]) < p.colsample).any():
+                    cols[k] = few
+            tree = self._grow(bins, cells, pred - y, np.concatenate(rows), model, cols)
             self.trees.append(tree)
-            pred += p.learning_rate * self._predict_tree(tree, B)
+            pred += p.learning_rate * self._predict_tree(tree, bins, model)
         return self
 
-    def _grow(self, B, g, rows, cols, nb):
-        """Grow one tree level by level; each level's histograms come from one ``bincount``."""
+    def _grow(self, bins, cells, g, active, model, cols):
+        """Grow one tree per model level by level; each level's histograms come from one ``bincount``."""
         p = self.params
-        feat, thr, left, right, value = [-1], [0], [-1], [-1], [0.0]
-        level = np.array([0])  # tree node id of each node on the current level
-        where = np.zeros(rows.size, dtype=np.int64)  # level position of each active row
-        active = rows
-        m_c = cols.size
+        n_models, m = cols.shape
+        width = p.n_bins + 1
+        level = np.arange(n_models)  # node id, and the model, of each node on the current level
+        owner = level
+        where = model[active]  # level position of each active row
+        feat, thr, left, right, value = [np.full(n_models, v) for v in (-1, 0, -1, -1, 0.0)]
         for depth in range(p.max_depth + 1):
             k = level.size
             ga = g[active]
             G = np.bincount(where, weights=ga, minlength=k)
             H = np.bincount(where, minlength=k).astype(float)
-            for pos, node in enumerate(level):
-                value[node] = -G[pos] / (H[pos] + p.l2)
+            value[level] = -G / (H + p.l2)
             if depth == p.max_depth:
                 break
-            sub = B[np.ix_(active, cols)]
-            flat = (where[:, None] * (m_c * nb) + np.arange(m_c) * nb + sub).ravel()
-            size = k * m_c * nb
-            gs = np.bincount(flat, weights=np.repeat(ga, m_c), minlength=size).reshape(k, m_c, nb)
-            hs = np.bincount(flat, minlength=size).reshape(k, m_c, nb).astype(float)
-            gl, hl = np.cumsum(gs, axis=2)[:, :, :-1], np.cumsum(hs, axis=2)[:, :, :-1]
-            Gn, Hn = G[:, None, None], H[:, None, None]
-            gr, hr = Gn - gl, Hn - hl
-            ok = (hl >= p.min_child_weight) & (hr >= p.min_child_weight) & (Hn >= 2 * p.min_child_weight)
-            gain = np.where(ok, gl**2 / (hl + p.l2) + gr**2 / (hr + p.l2) - Gn**2 / (Hn + p.l2), -np.inf)
-            flat_gain = gain.reshape(k, -1)
-            best = np.argmax(flat_gain, axis=1)
-            best_gain = flat_gain[np.arange(k), best]
-            split = np.isfinite(best_gain) & (best_gain > 1e-12)
-            if not split.any():
+            flat = (where[:, None] * (m * width) + cells[active]).ravel()
+            gl = np.bincount(flat, weights=np.repeat(ga, m), minlength=k * m * width).reshape(k, m, width)
+            hl = np.bincount(flat, minlength=k * m * width).reshape(k, m, width)
+            hl[~cols[owner]] = 0  # too few rows on the left: these columns never split
+            gl, hl = np.cumsum(gl, axis=2).ravel(), np.cumsum(hl, axis=2)
+            most = H - p.min_child_weight
+            at = np.flatnonzero((hl >= p.min_child_weight) & (hl <= most[:, None, None]))  # few cells once nodes are small
+            node = at // (m * width)
+            gl, hl = gl[at], hl.ravel()[at]
+            gain = np.full(k * m * width, -np.inf)
+            gain[at] = gl**2 / (hl + p.l2) + (G[node] - gl) ** 2 / (H[node] - hl + p.l2) - (G**2 / (H + p.l2))[node]
+            gain = gain.reshape(k, -1)
+            best = np.argmax(gain, axis=1)
+            split = np.flatnonzero(gain[np.arange(k), best] > 1e-12)
+            if not split.size:
                 break
-            child_of = np.full((k, 2), -1, dtype=np.int64)
-            next_level = []
-            split_feat = np.zeros(k, dtype=np.int64)
-            split_bin = np.zeros(k, dtype=np.int64)
-            for pos in np.flatnonzero(split):
-                node = level[pos]
-                j, b = cols[best[pos] // (nb - 1)], best[pos] % (nb - 1)
-                li, ri = len(feat), len(feat) + 1
-                for _ in range(2):
-                    feat.append(-1)
-                    thr.append(0)
-                    left.append(-1)
-                    right.append(-1)
-                    value.append(0.0)
-                feat[node], thr[node], left[node], right[node] = j, b, li, ri
-                child_of[pos] = (len(next_level), len(next_level) + 1)
-                next_level.extend([li, ri])
-                split_feat[pos], split_bin[pos] = j, b
-            keep = split[where]
-            active, where = active[keep], where[keep]
-            go_left = B[active, split_feat[where]] <= split_bin[where]
-            where = np.where(go_left, child_of[where, 0], child_of[where, 1])
-            level = np.array(next_level)
-        return (np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(value))
+            parents, j, b = level[split], best[split] // width, best[split] % width
+            level = np.arange(len(feat), len(feat) + 2 * split.size)
+            feat[parents], thr[parents], left[parents], right[parents] = j, b, level[::2], level[1::2]
+            feat, thr, left, right, value = [np.append(a, np.full(level.size, v)) for a, v in (
+                (feat, -1), (thr, 0), (left, -1), (right, -1), (value, 0.0))]
+            owner = np.repeat(owner[split], 2)
+            place = np.full(k, -1)
+            place[split] = np.arange(split.size)
+            place = place[where]
+            keep = place >= 0
+            active, place = active[keep], place[keep]
+            where = 2 * place + (bins[active, j[place]] > b[place])
+        return feat, thr, left, right, value
 
     @staticmethod
-    def _predict_tree(tree, B):
+    def _predict_tree(tree, bins, model):
         feat, thr, left, right, value = tree
-        node = np.zeros(B.shape[0], dtype=np.int64)
+        node = model
+        rows = np.arange(len(model))
         while True:
             f = feat[node]
             inner = f >= 0
             if not inner.any():
                 return value[node]
-            rows = np.flatnonzero(inner)
-            go_left = B[rows, f[rows]] <= thr[node[rows]]
-            node[rows] = np.where(go_left, left[node[rows]], right[node[rows]])
-
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        X = np.asarray(X, dtype=float)
-        X = np.where(np.isnan(X), 0.0, X)
-        B = self._bin(X)
-        out = np.full(X.shape[0], self.base)
+            below = np.where(bins[rows, f] <= thr[node], left[node], right[node])
+            node = np.where(inner, below, node)
+
+    def predict(self, X: np.ndarray, model: np.ndarray | None = None) -> np.ndarray:
+        """Predictions for ``X``, each row by its ``model``."""
+        X = np.nan_to_num(np.asarray(X, dtype=float), posinf=np.inf, neginf=-np.inf)
+        model = np.zeros(len(X), dtype=np.int64) if model is None else np.asarray(model)
+        bins = self._bin(X, model)
+        out = self.base[model]
         for t in self.trees:
-            out += self.params.learning_rate * self._predict_tree(t, B)
+            out = out + self.params.learning_rate * self._predict_tree(t, bins, model)
         return out

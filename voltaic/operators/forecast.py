@@ -209,20 +209,29 @@ def _xy(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return rows[FEATURES].to_numpy(dtype=float), rows["daily_swaps"].to_numpy(dtype=float)
 
 
-def _backtest(x: np.ndarray, y: np.ndarray, params: BoosterParams, k: int) -> dict:
-    """Mean metrics over ``k`` expanding folds; null where there are too few rows for one."""
-    n, found = len(y), []
-    s = n // (k + 1)
-    for start in range(n - k * s, n, s) if s else ():
-        if start > 0:
-            found.append(_metrics(y[start:start + s], Booster(params).fit(x[:start], y[:start]).predict(x[start:start + s])))
-    means = _rounded(np.mean(found, axis=0), 3) if found else [None] * 3
-    return dict(zip(("mae", "rmse", "mape"), means))
-
+def _fit_folds(x: np.ndarray, y: np.ndarray, params: BoosterParams, k: int, final: bool = True) -> tuple[Booster, dict]:
+    """Models of the ``k`` expanding folds and, as the last one, of all rows, grown together; and the folds' mean metrics.
 
-def _band(rows: pd.DataFrame, model: Booster, deviation: float) -> pd.DataFrame:
-    """Forecast of each of ``rows`` with its band."""
-    p = np.maximum(model.predict(rows[FEATURES].to_numpy(dtype=float)), 0.0)
+    The metrics are null where there are too few rows for a fold.  Without ``final`` only the folds have models.
+    """
+    n = len(y)
+    s = n // (k + 1)
+    starts = [start for start in range(n - k * s, n, s) if start > 0] if s else []
+    sizes = [*starts, n] if final or not starts else starts  # every model is trained on the rows before its own
+    rows = np.concatenate([np.arange(size) for size in sizes])
+    models = Booster(params).fit(x[rows], y[rows], np.repeat(np.arange(len(sizes)), sizes))
+    if not starts:
+        return models, dict.fromkeys(("mae", "rmse", "mape"))
+    test = np.concatenate([np.arange(start, start + s) for start in starts])
+    p = models.predict(x[test], np.repeat(np.arange(len(starts)), s)).reshape(-1, s)
+    found = [_metrics(y[start:start + s], own) for start, own in zip(starts, p)]
+    return models, dict(zip(("mae", "rmse", "mape"), _rounded(np.mean(found, axis=0), 3)))
+
+
+def _band(rows: pd.DataFrame, models: Booster, deviation: float) -> pd.DataFrame:
+    """Forecast of each of ``rows`` by the last of ``models``, with its band."""
+    last = np.full(len(rows), len(models.base) - 1)
+    p = np.maximum(models.predict(rows[FEATURES].to_numpy(dtype=float), last), 0.0)
     return pd.DataFrame({
         "station_id": rows["station_id"].to_numpy(), "date": rows["date"].to_numpy(), "predicted_swaps": _rounded(p, 1),
         "confidence_lower": _rounded(np.maximum(0.0, p - 1.645 * deviation), 1),
@@ -237,7 +246,8 @@ def _fit_station(params: BoosterParams, k: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
         x, y = _xy(pdf[~pdf["_future"]])
-        return _band(pdf[pdf["_future"]], Booster(params).fit(x, y), _deviation(y)).assign(**_backtest(x, y, params, k))
+        models, metrics = _fit_folds(x, y, params, k)
+        return _band(pdf[pdf["_future"]], models, _deviation(y)).assign(**metrics)
 
     return run
 
@@ -250,7 +260,7 @@ def backtest(series: DataFrame, k: int = 5, params: BoosterParams | None = None)
     params = params or BoosterParams()
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = _backtest(*_xy(pdf.sort_values("date")), params, k)
+        _, found = _fit_folds(*_xy(pdf.sort_values("date")), params, k, final=False)
         return pd.DataFrame([{"station_id": pdf["station_id"].iloc[0], "folds": k, **found}])
 
     rows = spread_by(reliable_checkpoint(feature_rows(series)), "station_id")
