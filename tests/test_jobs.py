@@ -101,35 +101,6 @@ def test_stopped_rerun_leaves_the_published_set_whole(spark):
     assert [writers.read_current(spark, target, n).first().x for n in ("a", "b")] == [1, 1]
 
 
-def test_keyed_insert_is_idempotent(spark):
-    path = os.path.join(scratch(), "t")
-    rows = spark.createDataFrame(
-        [("a", 1, "x"), ("a", 0, "y"), ("b", 5, "z")], "k string, created int, v string"
-    )
-    ins, skip = writers.store_append(spark, rows, path, ["k"], [F.col("created")])
-    assert (ins, skip) == (2, 1)
-    assert sorted(r.v for r in spark.read.parquet(path).collect()) == ["y", "z"]
-    assert writers.store_append(spark, rows, path, ["k"], [F.col("created")]) == (0, 3)
-    assert spark.read.parquet(path).count() == 2
-
-
-def test_merge_rejects_unknown_and_repeated_ids(spark, sf0001):
-    cur = Inputs(spark, sf0001).batteries()
-    one = cur.limit(1)
-    change = one.select("battery_id", *health.BATTERY_MUTABLE)
-    with pytest.raises(health.MergeRejected):
-        health.merge_battery_changes(cur, change.unionByName(change))
-    unknown = change.withColumn("battery_id", F.lit("no-such-pack"))
-    with pytest.raises(health.MergeRejected):
-        health.merge_battery_changes(cur, unknown)
-    nulls = change.withColumn("current_station_id", F.lit(None).cast("string"))
-    merged = health.merge_battery_changes(cur, nulls, "2025-12-31 23:59:59")
-    bid = one.first().battery_id
-    row = merged.filter(F.col("battery_id") == bid).first()
-    assert row.current_station_id is None and row.updated_at is not None
-    assert merged.count() == cur.count()
-
-
 def _split_events(spark, sf0001, parts=3):
     """Write the raw event table as several files, in order, to stream them one by one."""
     folder = scratch()

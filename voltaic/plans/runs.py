@@ -17,6 +17,9 @@ from voltaic.functions.exprs import md5_id
 from voltaic.operators import anomaly, forecast, health, rebalance
 from voltaic.session import reliable_checkpoint
 from voltaic.sources import writers
+from voltaic.sources.keyed import KeyedTable
+
+FORECAST_KEYS = ["station_id", "forecast_date", "model_version"]
 
 
 def _report(spark: SparkSession, path: str, payload: dict) -> None:
@@ -38,9 +41,8 @@ def demand_forecast_run(spark: SparkSession, swaps: DataFrame, stations: DataFra
         "station_id", F.col("date").alias("forecast_date"), "predicted_swaps", "confidence_lower",
         "confidence_upper", "model_version", a.lit.alias("created_at"),
     )
-    inserted, skipped = writers.store_append(
-        spark, rows, f"{store}/daily_demand_forecasts", ["station_id", "forecast_date", "model_version"],
-        [F.col("created_at"), F.col("forecast_id")],
+    inserted, skipped = KeyedTable(spark, f"{store}/daily_demand_forecasts", FORECAST_KEYS).insert_new(
+        rows, [F.col("created_at"), F.col("forecast_id")]
     )
     lengths = series.groupBy("station_id").agg(F.count(F.lit(1)).alias("days"))
     short = lengths.filter(F.col("days") < forecast.MIN_HISTORY_DAYS)
@@ -66,8 +68,9 @@ def anomaly_scan_run(spark: SparkSession, batteries: DataFrame, swaps: DataFrame
                                          "severity string, score double, description string, detected_at timestamp, "
                                          "is_resolved boolean")
     records = reliable_checkpoint(anomaly.anomaly_records(found, a))
-    inserted, skipped = writers.store_append(spark, records.withColumn("resolved_at", F.lit(None).cast("timestamp")),
-                                             f"{store}/anomaly_records", ["anomaly_id"])
+    inserted, skipped = KeyedTable(spark, f"{store}/anomaly_records", ["anomaly_id"]).insert_new(
+        records.withColumn("resolved_at", F.lit(None).cast("timestamp"))
+    )
     counts = records.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("severity") == "critical").alias("critical"),
@@ -116,7 +119,7 @@ def rebalancing_run(spark: SparkSession, stations: DataFrame, forecasts: DataFra
         F.lit("pending").alias("status"), a.lit.alias("recommended_at"), F.lit(None).cast("timestamp").alias("executed_at"),
         "reason",
     )
-    inserted, skipped = writers.store_append(spark, stored, f"{store}/inventory_transfers", ["transfer_id"])
+    inserted, skipped = KeyedTable(spark, f"{store}/inventory_transfers", ["transfer_id"]).insert_new(stored)
     _report(spark, f"{store}/_runs/rebalancing/as_of={a.ts:%Y%m%dT%H%M%S}/summary",
             {"method": method, "inserted": inserted, "skipped_existing": skipped, "max_km": max_km})
     return plan.select(
@@ -134,10 +137,13 @@ def apply_health_readings_job(spark: SparkSession, batteries: DataFrame, reading
     return writers.read_current(spark, target, "batteries")
 
 
-def merge_battery_changes_job(spark: SparkSession, current: DataFrame, changes: DataFrame, target: str,
-                              as_of=None) -> DataFrame:
-    """Merge a change set (rejected whole on unknown or repeated ids) and publish the merged table."""
-    a = AsOf.of(as_of)
-    merged = health.merge_battery_changes(current, changes, a)
-    writers.publish_versioned({"batteries": merged}, target, a.ts.strftime("merge_as_of=%Y%m%dT%H%M%S"))
-    return writers.read_current(spark, target, "batteries")
+def merge_changes_job(spark: SparkSession, current: DataFrame, changes: DataFrame, key: str, columns: list[str], target: str,
+                      as_of=None) -> DataFrame:
+    """Store ``current`` by key and merge a change set into it, rejected whole on unknown or repeated ids.
+
+    Only the parts of the stored table that hold a changed id are written again.
+    """
+    table = KeyedTable(spark, target, [key])
+    table.replace(current)
+    table.update(changes, columns, {"updated_at": AsOf.of(as_of).lit})
+    return table.read()

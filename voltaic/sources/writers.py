@@ -1,4 +1,4 @@
-"""Writers: versioned publishing, Parquet export and keyed inserts.
+"""Writers: versioned publishing and Parquet export.
 
 Parquet has no transaction across tables, so a multi-table job writes every
 table under a new version folder first and then switches one small pointer
@@ -14,14 +14,11 @@ the same code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import json
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 POINTER = "_CURRENT"  # pointer files are named _CURRENT-0000000001, -0000000002, ...
 
 
@@ -85,6 +82,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder."""
+    fs, p, _ = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full name of a path, with its file system, whatever folder the program runs in."""
     fs, p, _ = _fs(spark, path)
@@ -158,43 +161,3 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
     cols = [c for c in rows.columns if c not in keys]
     g = rows.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_r"))
     return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*rows.columns)
-
-
-def append_new(existing: DataFrame, new_rows: DataFrame, keys: list[str], order: list | None = None
-               ) -> tuple[DataFrame, DataFrame]:
-    """Keyed insert: rows of ``new_rows`` whose key is absent from ``existing``.
-
-    Returns (rows to insert, report).  Where several new rows share a key only
-    the first by ``order`` is inserted.  Existing rows are never touched, so
-    inserting the same rows again inserts nothing.
-    """
-    fresh = new_rows.join(existing.select(*keys).distinct(), keys, "left_anti")
-    chosen = first_per_key(fresh, keys, order) if order else fresh.dropDuplicates(keys)
-    n_new = new_rows.agg(F.count(F.lit(1)).alias("offered"))
-    n_ins = chosen.agg(F.count(F.lit(1)).alias("inserted"))
-    report = n_new.crossJoin(n_ins).withColumn("skipped", F.col("offered") - F.col("inserted"))
-    return chosen, report
-
-
-def store_append(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str], order: list | None = None
-                 ) -> tuple[int, int]:
-    """Append rows with new keys to the Parquet table at ``path``; returns (inserted, skipped).
-
-    The rows to add are written to a staging folder first and only then
-    appended, so the anti join never reads a table it is writing.  A rerun
-    finds every key present and appends nothing.
-    """
-    if exists(spark, path):
-        existing = spark.read.parquet(path)
-        chosen, _ = append_new(existing, new_rows, keys, order)
-    else:
-        chosen = first_per_key(new_rows, keys, order) if order else new_rows.dropDuplicates(keys)
-    offered = new_rows.count()
-    staging = f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
-    inserted = write_parquet(chosen, staging)
-    if inserted:
-        spark.read.parquet(staging).write.mode("append").parquet(path)
-    fs, p, _ = _fs(spark, staging)
-    fs.delete(p, True)
-    log.info("%s: %d rows inserted, %d skipped", path, inserted, offered - inserted)
-    return inserted, offered - inserted
