@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from voltaic.operators import health, quality
+from voltaic.operators import features, quality
 from voltaic.plans import catalog, etl, refresh
 from voltaic.plans.inputs import Inputs
 from voltaic.sources import writers
@@ -36,6 +36,11 @@ def test_etl_counts_and_publish(spark, sf0001):
     events = writers.read_current(spark, target, "swap_events")
     assert set(events.columns) == set(STORED_COLUMNS["swap_events"]) | {"swap_date"}
     assert events.count() == i.swaps().count()
+    made = writers.read_current(spark, target, "swap_events_features").drop("swap_date")
+    want = features.swap_features(i.swaps()).select(*made.columns)
+    assert "station_daily_swaps" in made.columns and made.exceptAll(want).isEmpty() and made.count() == want.count()
+    assert writers.read_current(spark, target, "batteries_features").columns[1:] == [
+        "age_days", "soh_category", "degradation_rate", "estimated_remaining_cycles"]
     first = writers.current_version(spark, target)
     etl.run_etl(spark, sf0001, target)
     assert writers.current_version(spark, target)["rows"] == first["rows"]

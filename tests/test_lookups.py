@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from voltaic.operators import features
+from voltaic.plans import pages
 from voltaic.plans.inputs import Inputs
 
 
@@ -50,14 +51,18 @@ def test_find_swaps_by_station_and_range_newest_first(tables):
     assert len(anomalous) == sum(1 for r in rows if r.is_anomalous)
 
 
-def test_paginate_covers_every_row_once(tables):
+def test_pages_cover_the_list_once_and_read_few_files(spark, tables, tmp_path):
     batteries, _, _ = tables
     ids = sorted(r.battery_id for r in batteries.collect())
+    pages.publish_list(features.battery_list(batteries), "battery_id", str(tmp_path), block=10)
     size = 7
-    pages = [
-        [r.battery_id for r in features.paginate(batteries.select("battery_id"), "battery_id", p, size).collect()]
-        for p in range(1, len(ids) // size + 2)
-    ]
-    assert [x for page in pages for x in page] == ids
-    with pytest.raises(ValueError):
-        features.paginate(batteries, "battery_id", 1, 500)
+    read = [pages.read_page(spark, str(tmp_path), p, size) for p in range(1, len(ids) // size + 3)]
+    rows = [r for page in read for r in page.collect()]
+    assert [(r.position, r.battery_id) for r in rows] == list(enumerate(ids, 1))
+    scan = read[3]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_block" in scan
+    for page, page_size in ((0, 50), (1, 0), (1, 201)):
+        with pytest.raises(ValueError):
+            pages.read_page(spark, str(tmp_path), page, page_size)
+    pages.publish_list(features.battery_list(batteries.limit(0)), "battery_id", str(tmp_path / "none"))
+    assert pages.read_page(spark, str(tmp_path / "none")).count() == 0

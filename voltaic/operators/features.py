@@ -6,7 +6,7 @@ is a single narrow stage (no shuffle) except where noted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.asof import AsOf
@@ -73,20 +73,32 @@ def swap_features(swaps: DataFrame) -> DataFrame:
 
 def battery_profile(batteries: DataFrame, as_of=None) -> DataFrame:
     """Served battery: age, SOH category, defaults for missing readings, swap eligibility."""
-    a = AsOf.of(as_of)
+    return batteries.select("battery_id", *[c.alias(name) for name, c in _served_columns(as_of).items()])
+
+
+def _served_columns(as_of=None) -> dict[str, Column]:
     risk = F.coalesce(F.col("replacement_risk"), F.lit("low"))
-    return batteries.select(
-        "battery_id",
-        age_days("manufacturing_date", a.day).alias("age_days"),
-        soh_category("current_health").alias("soh_category"),
-        F.coalesce("thermal_stress_score", F.lit(0.0)).alias("thermal_stress_score"),
-        risk.alias("replacement_risk"),
-        F.coalesce("avg_temperature", F.lit(25.0)).alias("avg_temperature"),
-        F.coalesce("peak_temperature", F.lit(35.0)).alias("peak_temperature"),
-        (
-            (F.col("status") == "active") & (F.col("current_health") >= 0.70) & (risk != "critical")
-        ).alias("is_eligible_for_swap"),
-    )
+    return {
+        "age_days": age_days("manufacturing_date", AsOf.of(as_of).day),
+        "soh_category": soh_category("current_health"),
+        "thermal_stress_score": F.coalesce("thermal_stress_score", F.lit(0.0)),
+        "replacement_risk": risk,
+        "avg_temperature": F.coalesce("avg_temperature", F.lit(25.0)),
+        "peak_temperature": F.coalesce("peak_temperature", F.lit(35.0)),
+        "is_eligible_for_swap": (F.col("status") == "active") & (F.col("current_health") >= 0.70) & (risk != "critical"),
+    }
+
+
+BATTERY_LIST = [
+    "battery_id", "manufacturing_date", "chemistry_type", "cycle_count", "current_health", "nominal_capacity_kwh", "current_station_id",
+    "status", "thermal_stress_score", "replacement_risk", "avg_temperature", "peak_temperature", "last_swap_at", "age_days",
+    "soh_category", "is_eligible_for_swap",
+]
+
+
+def battery_list(batteries: DataFrame, as_of=None) -> DataFrame:
+    """Stored columns of every battery with those that are derived when it is served."""
+    return batteries.withColumns(_served_columns(as_of)).select(*BATTERY_LIST)
 
 
 def station_profile(stations: DataFrame) -> DataFrame:
@@ -265,10 +277,3 @@ def find_swaps(swaps: DataFrame, event_id=None, station_id=None, start=None, end
         out = out.filter(F.col("is_anomalous") == F.lit(anomalous))
     out = out.orderBy(F.desc("timestamp"), F.asc("event_id"))
     return out.limit(n) if n else out
-
-
-def paginate(df: DataFrame, key: str, page: int = 1, size: int = 50) -> DataFrame:
-    """One page of ``df`` ordered by ``key`` (size at most 200)."""
-    if page < 1 or not 1 <= size <= 200:
-        raise ValueError("page must be >= 1 and size in 1..200")
-    return df.orderBy(key).offset((page - 1) * size).limit(size)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.asof import AsOf
 from voltaic.functions.exprs import round_half_away
 from voltaic.operators.forecast import latest_forecasts
+from voltaic.sources.tables import ORDER_COL
 
 
 def _successes(swaps: DataFrame) -> DataFrame:
@@ -147,26 +150,88 @@ def stockout_episodes(swaps: DataFrame, as_of=None) -> DataFrame:
         "refused_swaps", "vehicles")
 
 
-def battery_trips(swaps: DataFrame, as_of=None) -> DataFrame:
-    """Every handout of a pack with the event that took it back, if that was the next to name the pack.
-
-    A pack handed out again without a return in between is an ``unrecorded_return``; one never named again is ``open``.
-    """
+def _handouts(swaps: DataFrame, as_of, *more: str) -> DataFrame:
+    """Every handout of a pack, with the next event that names the pack as ``after``; ``more`` names further event columns."""
     a = AsOf.of(as_of)
+    event = ["event_id", "timestamp", "vehicle_id", *more]
     e = _successes(swaps).filter(F.col("timestamp") <= a.lit)
     roles = F.explode(F.array(
         F.struct(F.col("battery_out_id").alias("battery_id"), F.lit(True).alias("handed_out")),
         F.struct(F.col("battery_in_id").alias("battery_id"), F.lit(False).alias("handed_out"))))
-    named = e.select("event_id", "timestamp", "vehicle_id", roles.alias("r")).select(
-        "event_id", "timestamp", "vehicle_id", "r.battery_id", "r.handed_out").filter("battery_id is not null or handed_out")
+    named = e.select(*event, roles.alias("r")).select(*event, "r.battery_id", "r.handed_out").filter("battery_id is not null or handed_out")
     unknown = F.when(F.col("battery_id").isNull(), F.col("event_id"))  # packs without an id are all different
-    after = F.lead(F.struct("event_id", "timestamp", "vehicle_id", "handed_out")).over(
-        Window.partitionBy("battery_id", unknown).orderBy("timestamp", "event_id"))
-    trips = named.withColumn("after", after).filter("handed_out")
+    after = F.lead(F.struct(*event, "handed_out")).over(Window.partitionBy("battery_id", unknown).orderBy("timestamp", "event_id"))
+    return named.withColumn("after", after).filter("handed_out")
+
+
+def battery_trips(swaps: DataFrame, as_of=None) -> DataFrame:
+    """Every handout of a pack with the event that took it back, if that was the next to name the pack.
+
+    A pack handed out again without a return in between is an ``unrecorded_return``; one never named again is ``open``.
+    """
     taken_back = ~F.col("after.handed_out")
-    return trips.select(
+    return _handouts(swaps, as_of).select(
         "event_id", "battery_id", "vehicle_id", F.col("timestamp").alias("taken_at"),
         F.when(F.col("after").isNull(), "open").when(taken_back, "returned").otherwise("unrecorded_return").alias("status"),
         F.when(taken_back, F.col("after.event_id")).alias("return_event_id"),
         F.when(taken_back, F.col("after.timestamp")).alias("returned_at"),
         F.when(taken_back, F.col("after.vehicle_id")).alias("returned_by"))
+
+
+def station_pair_traffic(swaps: DataFrame, as_of=None) -> DataFrame:
+    """Packs handed out at one station and returned at another, per ordered pair, with the net drain of the first."""
+    trips = _handouts(swaps, as_of, "station_id").filter(~F.col("after.handed_out")).select(
+        F.col("station_id").alias("from_station_id"), F.col("after.station_id").alias("to_station_id"), "battery_id")
+    pairs = trips.filter("from_station_id != to_station_id").groupBy("from_station_id", "to_station_id", "battery_id").agg(
+        F.count(F.lit(1)).alias("n")).groupBy("from_station_id", "to_station_id").agg(
+        F.sum("n").alias("trips"), F.count(F.lit(1)).alias("packs"))
+    # each pair counts for itself and against its opposite
+    both = pairs.select("*", F.explode(F.array(F.lit(1), F.lit(-1))).alias("_sign"))
+    forth = F.col("_sign") == 1
+    ends = [F.when(forth, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in (
+        ("from_station_id", "to_station_id"), ("to_station_id", "from_station_id"))]
+    net = both.select(*ends, F.when(forth, F.col("trips")).alias("trips"), F.when(forth, F.col("packs")).alias("packs"),
+                      (F.col("trips") * F.col("_sign")).alias("net"))
+    return net.groupBy("from_station_id", "to_station_id").agg(
+        F.max("trips").alias("trips"), F.max("packs").alias("packs"), F.sum("net").alias("net_trips")).filter("trips is not null")
+
+
+REFUSALS = ["failed_inventory", "failed_station_offline", "failed_battery_health"]
+
+
+def refused_swap_followup(swaps: DataFrame, as_of=None, hours: int = 24) -> DataFrame:
+    """Per station and reason, refused swaps whose vehicle was served within ``hours`` there, elsewhere, or not at all."""
+    a = AsOf.of(as_of)
+    later = Window.partitionBy("vehicle_id").orderBy(F.desc("timestamp"), F.desc("event_id")).rowsBetween(Window.unboundedPreceding, -1)
+    served = F.when(F.col("outcome") == "success", F.struct("timestamp", "station_id"))
+    e = swaps.withColumn("_next", F.last(served, ignorenulls=True).over(later))
+    day = F.expr(f"INTERVAL {hours} HOURS")
+    refused = e.filter(F.col("outcome").isin(REFUSALS) & (F.col("timestamp") <= a.lit - day))
+    in_time = F.coalesce(F.col("_next.timestamp") <= F.col("timestamp") + day, F.lit(False))
+    here = F.col("_next.station_id") == F.col("station_id")
+    return refused.groupBy("station_id", "outcome").agg(
+        F.count(F.lit(1)).alias("refused"), F.count_if(in_time & here).alias("served_here"),
+        F.count_if(in_time & ~here).alias("served_elsewhere"), F.count_if(~in_time).alias("lost"))
+
+
+def restated_station_days(valid_events: DataFrame, closed_at: str = "2025-12-01 00:00:00", as_of=None) -> DataFrame:
+    """Station-days before ``closed_at`` whose figures differ between what was known then and what is known at ``as_of``.
+
+    ``valid_events`` hold every version of an event with its input order; the latest to arrive by a time is what was known.
+    """
+    closed, now = AsOf.of(closed_at).lit, AsOf.of(as_of).lit
+    order = F.struct(-F.unix_micros("created_at"), F.col(ORDER_COL))
+    version = F.struct("station_id", "timestamp", "outcome", "revenue_inr")
+    known = valid_events.filter(F.col("created_at") <= now).groupBy("event_id").agg(
+        F.min_by(F.when(F.col("created_at") <= closed, version), F.when(F.col("created_at") <= closed, order)).alias("old"),
+        F.min_by(version, order).alias("new"))
+    sides = known.select(F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("e")) for s in ("old", "new")])).alias("x"))
+    rows = sides.select("x.side", "x.e.*").filter(F.col("timestamp") < closed)
+    revenue = F.coalesce(F.nanvl("revenue_inr", F.lit(0.0)), F.lit(0.0))
+    found = rows.groupBy("station_id", F.to_date("timestamp").alias("swap_date")).agg(*[
+        figure.alias(f"{side}_{name}") for side in ("old", "new") for own in [F.col("side") == side] for name, figure in (
+            ("attempts", F.count_if(own)), ("successes", F.count_if(own & (F.col("outcome") == "success"))),
+            ("revenue", round_half_away(F.sum(F.when(own, revenue).otherwise(0.0)), 2)))])
+    figures = ("attempts", "successes", "revenue")
+    differs = reduce(Column.__or__, [F.col(f"old_{c}") != F.col(f"new_{c}") for c in figures])
+    return found.filter(differs).select("station_id", "swap_date", *[f"{side}_{c}" for c in figures for side in ("old", "new")])

@@ -120,6 +120,19 @@ def validate_stations(df: DataFrame) -> DataFrame:
     return dedupe_first(df.filter(station_is_valid()), ["station_id"])
 
 
+def station_changes(raw: DataFrame, current: DataFrame, as_of) -> DataFrame:
+    """The latest valid snapshot of each station up to ``as_of``, where it is newer than the station's ``current`` row.
+
+    Of snapshots with the same ``updated_at`` the first in input order counts.
+    """
+    valid = raw.filter(station_is_valid() & (F.col("updated_at") <= as_of))
+    order = F.struct(-F.unix_micros("updated_at"), F.col(ORDER_COL))
+    cols = [c for c in raw.columns if c not in ("station_id", ORDER_COL)]
+    latest = valid.groupBy("station_id").agg(F.min_by(F.struct(*cols), order).alias("_r")).select("station_id", "_r.*")
+    before = current.select("station_id", F.col("updated_at").alias("_before"))
+    return latest.join(before, "station_id").filter(F.col("updated_at") > F.col("_before")).drop("_before")
+
+
 def validate_swap_events(df: DataFrame, columns: list[str] | None = None, start=None, end=None) -> DataFrame:
     """Events with id, station, timestamp, duration > 0, energy >= 0 and distinct packs; first valid row per id.
 

@@ -28,10 +28,11 @@ from voltaic.operators import (
     summaries,
 )
 from voltaic.functions.asof import AsOf
-from voltaic.plans import etl, intake, refresh, report, runs
+from voltaic.plans import etl, intake, pages, refresh, report, runs
 from voltaic.plans.inputs import Inputs
 from voltaic.session import output_root, pin_utc
 from voltaic.sources import writers
+from voltaic.sources.tables import STORED_COLUMNS
 from voltaic.streaming import swaps as swap_stream
 
 
@@ -212,6 +213,10 @@ def station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.station_profile(Inputs(spark, data_dir).first_stations())
 
 
+def find_stations(spark: SparkSession, data_dir: str, city: str | None = "Varenpur", status: str | None = "operational") -> DataFrame:
+    return features.find_stations(Inputs(spark, data_dir).stations(), city=city, status=status)
+
+
 def swap_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.swap_flags(Inputs(spark, data_dir).swaps(["timestamp", "duration_seconds"]))
 
@@ -579,6 +584,22 @@ def stream_station_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return swap_stream.read_day_totals(spark, f"{base}/station_daily_counts")
 
 
+def merge_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    current = i.stations()
+    fields = [c for c in STORED_COLUMNS["stations"] if c not in ("station_id", "created_at", "updated_at")]
+    return runs.merge_changes_job(
+        spark, current, quality.station_changes(i.raw("stations"), current, A.lit), "station_id", fields,
+        job_dir(spark, "stations_merge", data_dir),
+    )
+
+
+def battery_page(spark: SparkSession, data_dir: str, page: int = 1, page_size: int = 50) -> DataFrame:
+    target = job_dir(spark, "battery_list", data_dir)
+    pages.publish_list(features.battery_list(Inputs(spark, data_dir).batteries()), "battery_id", target)
+    return pages.read_page(spark, target, page, page_size)
+
+
 # --- follow-up of operations ------------------------------------------------------
 
 
@@ -627,5 +648,24 @@ def battery_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.battery_trips(swaps)
 
 
+def station_pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["event_id", "timestamp", "outcome", "battery_out_id", "battery_in_id", "vehicle_id", "station_id"]
+    return operations.station_pair_traffic(Inputs(spark, data_dir).swaps(columns))
+
+
+def refused_swap_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    swaps = Inputs(spark, data_dir).swaps(["event_id", "timestamp", "outcome", "vehicle_id", "station_id"])
+    return operations.refused_swap_followup(swaps)
+
+
+def restated_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.restated_station_days(Inputs(spark, data_dir).raw("swap_events").filter(quality.swap_event_is_valid()))
+
+
+def battery_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return health.battery_survival_curve(i.batteries(), i.stored("battery_readings"))
+
+
 def intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.intake_report(spark, Inputs(spark, data_dir).raw_tables(), job_dir(spark, "intake", data_dir))

@@ -1,9 +1,10 @@
 """Batch ETL: load raw tables, validate and deduplicate, derive features, publish clean tables.
 
-Stages are lazy Spark plans; the only actions are the four table writes (whose
-row counts are observed while writing) and one count of the raw input.  The
-four clean tables are published together as one version, so a rerun after a
-stop leaves neither partial nor doubled output.
+Stages are lazy Spark plans; the only actions are the table writes (whose row
+counts are observed while writing) and one count of the raw input.  Features
+are derived from the clean rows just written and stored beside them, as tables
+named ``<table>_features``.  All tables are published together as one version,
+so a rerun after a stop leaves neither partial nor doubled output.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +59,24 @@ def validate(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def engineer(clean: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
-    out = dict(clean)
-    if "batteries" in out:
-        out["batteries"] = features.battery_features(out["batteries"], as_of)
-    if "stations" in out:
-        out["stations"] = features.station_features(out["stations"])
-    if "swap_events" in out:
-        out["swap_events"] = features.swap_features(out["swap_events"])
-    return out
+#: Per table, its key and the function that derives its features.
+FEATURES = {
+    "batteries": ("battery_id", features.battery_features),
+    "stations": ("station_id", lambda stations, as_of: features.station_features(stations)),
+    "swap_events": ("event_id", lambda swaps, as_of: features.swap_features(swaps)),
+}
+
+
+def feature_table(name: str, as_of) -> Callable[[DataFrame], DataFrame]:
+    """From the stored rows of a table to its key and derived columns."""
+    key, derive = FEATURES[name]
+
+    def table(stored: DataFrame) -> DataFrame:
+        rows = derive(stored, as_of)
+        kept = [c for c in rows.columns if c == key or c == "swap_date" or c not in stored.columns]
+        return rows.select(*kept)
+
+    return table
 
 
 def stored_form(name: str, df: DataFrame) -> DataFrame:
@@ -107,33 +118,29 @@ def run_etl(spark: SparkSession, src_dir: str, target: str, as_of=None) -> DataF
         fail("load_raw", t0, 0, exc)
     record("load_raw", n_raw, n_raw, t0)
 
-    # validate and feature_engineering only define lazy plans; their rows are
-    # produced while load_to_db writes, and the written counts are observed
-    # there, so the clean tables are computed once
+    # validation only defines lazy plans; the rows are produced while load_to_db writes, and the written counts are
+    # observed there, so the clean tables are computed once
     t0 = time.time()
     try:
         clean = validate(raw)
+        for name, df in clean.items():
+            if missing := [c for c in STORED_COLUMNS[name] if c not in df.columns]:
+                log.warning("%s: stored columns missing from the input: %s", name, ", ".join(missing))
     except Exception as exc:
         fail("validate", t0, n_raw, exc)
     t_validate = round(time.time() - t0, 3)
 
     t0 = time.time()
     try:
-        engineered = engineer(clean, a)
-    except Exception as exc:
-        fail("feature_engineering", t0, n_raw, exc)
-    t_features = round(time.time() - t0, 3)
-
-    t0 = time.time()
-    try:
-        order = [n for n in ("stations", "batteries", "vehicles", "swap_events") if n in engineered]
-        # derived columns are not stored, so the optimizer leaves them out of the writes
-        tables = {n: stored_form(n, engineered[n]) for n in order}
-        rows = writers.publish_versioned(tables, target, version, partition_by={"swap_events": ["swap_date"]})
+        order = [n for n in ("stations", "batteries", "vehicles", "swap_events") if n in clean]
+        tables = {n: stored_form(n, clean[n]) for n in order}
+        rows = writers.publish_versioned(tables, target, version, partition_by={"swap_events": ["swap_date"]},
+                                         derived={n: feature_table(n, a) for n in order if n in FEATURES})
     except Exception as exc:
         fail("load_to_db", t0, n_raw, exc)
-    written = sum(rows.values())
+    written = sum(rows[n] for n in order)
+    derived = sum(rows.get(f"{n}_features", rows[n]) for n in order)  # vehicles have no features
     record("validate", n_raw, written, t0, seconds=t_validate)
-    record("feature_engineering", written, written, t0, seconds=t_features)
+    record("feature_engineering", written, derived, t0)
     record("load_to_db", written, written, t0)
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT"  # pointer files are named _CURRENT-0000000001, -0000000002, ...
 
@@ -112,9 +114,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def publish_versioned(tables: dict[str, DataFrame], root: str, version: str,
-                      partition_by: dict[str, list[str]] | None = None, meta: dict | None = None) -> dict[str, int]:
+                      partition_by: dict[str, list[str]] | None = None, meta: dict | None = None,
+                      derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> dict[str, int]:
     """Write every table under a new folder ``root/<table>/v=<version>-<run>``, then make all current at once.
 
+    ``derived`` computes further tables ``<table>_features`` from the rows just written, which saves making those again.
+
     No run touches a folder that readers may be using; one that stops before the switch changes nothing for them.
     """
     spark = next(iter(tables.values())).sparkSession
@@ -123,7 +128,10 @@ def publish_versioned(tables: dict[str, DataFrame], root: str, version: str,
     rows = {}
     for name, df in tables.items():
         rows[name] = write_parquet(df, f"{root}/{name}/v={version}", partition_by.get(name))
-    switch_pointer(spark, root, {"version": version, "tables": list(tables), "rows": rows, **(meta or {})})
+    for name, derive in (derived or {}).items():
+        written = spark.read.schema(tables[name].schema).parquet(f"{root}/{name}/v={version}")
+        rows[f"{name}_features"] = write_parquet(derive(written), f"{root}/{name}_features/v={version}", partition_by.get(name))
+    switch_pointer(spark, root, {"version": version, "tables": list(rows), "rows": rows, **(meta or {})})
     return rows
 
 
@@ -136,12 +144,13 @@ def current_version(spark: SparkSession, root: str) -> dict | None:
     return json.loads(text) if text else None
 
 
-def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the current published version of table ``name`` under ``root``."""
+def read_current(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read the current published version of table ``name`` under ``root``; partitioned tables without rows need a ``schema``."""
     cur = current_version(spark, root)
     if cur is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root}/{name}/v={cur['version']}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{root}/{name}/v={cur['version']}")
 
 
 def export_parquet(tables: dict[str, DataFrame], target: str,
