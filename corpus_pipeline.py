@@ -13,22 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.llm import langid, mixing, packing, simhash, toxicity
-from voltaic.llm.common import fold
+from voltaic.llm.common import fold, quoted
 from voltaic.session import checkpoint_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the language of the text; drop documents in which none is found."""
     model = langid.train(docs.where(fold("doc_id", 4) != 2))
-    found = docs.select(F.struct(*docs.columns).alias("doc"), langid.language_of(spark, F.col("text"), model).alias("found"))
+    found = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), langid.language_of(spark, F.col("text"), model).alias("found"))
     return found.where(F.col("found.lang_pred") != langid.UNKNOWN).select(
-        *[F.col("found.lang_pred").alias(c) if c == "lang" else F.col(f"doc.{c}") for c in docs.columns])
+        *[F.col("found.lang_pred").alias(c) if c == "lang" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
     chain = toxicity.train(docs.where(fold("doc_id", 5) != 0), spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scored = docs.select(F.struct(*docs.columns).alias("doc"), toxicity.toxicity_of(spark, F.col("text"), chain).alias("p"))
+    scored = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), toxicity.toxicity_of(spark, F.col("text"), chain).alias("p"))
     return scored.where(F.col("p.toxic") < 0.5).select("doc.*")
 
 

@@ -36,6 +36,27 @@ def test_permutation_hits_every_index(spark):
         assert sorted(r.i for r in image.collect()) == list(range(size))
 
 
+def test_shards_are_full_and_totals_exact(spark):
+    sizes = {"a": 40_000, "b": 9_000, "c": 10, None: 700}
+    sources = mixing.targets(spark.createDataFrame([*sizes.items()], "source string, source_size long"))
+    got = mixing.shard_counts(sources, shard=100).toPandas()
+    per_shard = got.groupby("shard").n.sum().sort_index()
+    assert (per_shard[:-1] == 100).all() and per_shard.iloc[-1] <= 100
+    target = {r.source: r.target for r in sources.collect()}
+    for source, own in got.groupby("source", dropna=False):
+        source = source if isinstance(source, str) else None
+        assert own.n.sum() * own.block.iloc[0] == pytest.approx(target[source], rel=0.02)
+        assert own.sort_values("shard").ahead.tolist() == [0, *own.sort_values("shard").n.cumsum()][:-1]
+    shares = got[got.source == "a"].n / 100  # each shard holds about the source's share, none exactly planned
+    assert shares.std() > 0 and shares[:-1].between(0.3, 1).all()
+
+
+def test_a_source_below_one_block_meets_its_target(spark, tmp_path):
+    docs = [(1, words(1, 10), "b"), (2, words(2, 4000), "a"), (3, words(3, 900), "c")]
+    got = mixing.mix_sources(spark, save(spark.createDataFrame(docs, "doc_id long, text string, source string"), tmp_path)).collect()
+    assert all(r.taken == pytest.approx(r.target, rel=0.02, abs=1) for r in got)
+
+
 def test_sources_come_near_their_targets(spark, tmp_path):
     docs = [(i, words(i, 20 + i % 90), ["a", "b", "c", None][min(i % 9, 3)]) for i in range(900)]
     folder = save(spark.createDataFrame(docs, "doc_id long, text string, source string"), tmp_path)

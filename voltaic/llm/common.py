@@ -33,6 +33,11 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> Data
     return rows.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+def quoted(name: str) -> str:
+    """A column's name as it is, whatever dots it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the cluster's shared checkpoint folder and read it back.
 

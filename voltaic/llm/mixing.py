@@ -1,10 +1,9 @@
 """Mix the sources of a corpus to target weights, word for word.
 
 Each source's documents, laid end to end, are cut into blocks of a fixed number of words.  The mix is a long row of
-slots, one block each.  A source owns as many slots as its target asks for; a pseudorandom permutation deals all
-slots over the output, so every shard of the output holds a multinomial draw of sources, conditioned on the totals
-of the whole mix being exact.  Which block a slot takes comes from a second permutation, one per source and pass: no
-block comes twice before all have come once.  Blocks and slots then meet in a plain join on the block's index.
+slots, one block each, divided into output shards.  First it is drawn how many slots of each shard every source gets;
+that makes the slots.  Which block a slot takes comes from a permutation, one per source and pass: no block comes twice
+before all have come once.  Blocks and slots then meet in a plain join on the block's index.
 
 Everything here is DataFrame operations.
 """
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltaic.llm.common import documents, staged
+from voltaic.llm.common import documents, quoted, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"  # with the white space after it, the first also before
@@ -22,6 +21,7 @@ WEIGHTS = (3, 1, 2)  # of the sources by code point, repeating; a null source co
 VOLUME = 1.5  # words of the mix per word of the corpus
 REPEATS = 2.0  # most words taken per word of a source
 BLOCK = 64  # words
+LEAST_BLOCKS = 64  # that a source is cut into, if it has so many words
 SHARD = 4096  # slots
 SPREAD = 4096  # parts that a source is numbered in, so that no task holds a whole source
 ROUNDS = 8
@@ -80,41 +80,61 @@ def laid_out(rows: DataFrame) -> DataFrame:
         "first", F.col("ahead") + F.col("within")).drop("_source", "_part", "part", "ahead", "within")
 
 
-def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, shard: int = SHARD) -> DataFrame:
-    """The pieces of documents in the mix, from ``rows(row, doc_id, source, size)`` and their ``targets``.
+def shard_counts(sources: DataFrame, block: int = BLOCK, shard: int = SHARD) -> DataFrame:
+    """Draw how many slots of each output shard every source gets, from ``targets``.
 
-    Returns ``row, start, words`` (the piece within its document), ``turn`` (0 the first time that its source is
-    gone through, then 1), ``shard`` and ``place`` (the slot within the shard).  Rows without words give no piece.
+    All slots of the mix are dealt over the shards by one permutation: a multinomial draw per shard, given that the
+    shards are full and the totals of all sources exact.  Returns ``source, block, blocks, shard, n`` and ``ahead``, the
+    slots of the source in earlier shards.  A source has ``blocks`` blocks of ``block`` words, fewer words where it is
+    small, so that it has some dozens of blocks to choose from.
     """
-    blocks = F.ceil(F.col("source_size") / F.lit(block)).cast("long")
-    s = sources.where("source_size > 0").withColumn("blocks", blocks)
+    size = F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.col("source_size") / LEAST_BLOCKS)))
+    s = sources.where("source_size > 0").withColumn("block", size.cast("long"))
+    s = s.withColumn("blocks", F.ceil(F.col("source_size") / F.col("block")).cast("long"))
     s = s.withColumn("slots", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"))
     before = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     s = s.withColumn("base", F.coalesce(F.sum("slots").over(before), F.lit(0))).withColumn(
         "total", F.sum("slots").over(Window.partitionBy())).where("slots > 0")
+    runs = spread(s.select("source", "block", "blocks", "slots", "base", "total", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SHARD))).alias("run")), "source", "run")
+    slots = runs.select("source", "block", "blocks", "total", F.explode(F.sequence(
+        F.col("base") + F.col("run") * SHARD, F.col("base") + F.least((F.col("run") + 1) * SHARD, F.col("slots")) - 1)).alias("slot"))
+    dealt = slots.withColumn("shard", F.floor(permuted(F.col("slot"), F.col("total")) / shard))
+    counts = dealt.groupBy("source", "block", "blocks", "shard").agg(F.count(F.lit(1)).alias("n"))
+    ahead = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("ahead", F.coalesce(F.sum("n").over(ahead), F.lit(0)))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal out few rows that are about to make many; adaptive execution would put them in one task."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
 
-    runs = s.select("source", "blocks", "slots", "base", "total", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SHARD))).alias("run"))
-    # few rows that make many: a stated number of partitions keeps adaptive execution from putting them in one task
-    runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "run")
-    slots = runs.select("source", "blocks", "base", "total", F.explode(F.sequence(
-        F.col("run") * SHARD, F.least((F.col("run") + 1) * SHARD, F.col("slots")) - 1)).alias("k"))
-    turn, at = F.floor(F.col("k") / F.col("blocks")), permuted(F.col("base") + F.col("k"), F.col("total"))
+def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, shard: int = SHARD) -> DataFrame:
+    """The pieces of documents in the mix, from ``rows(row, doc_id, source, size)`` and their ``targets``.
+
+    Returns ``row, start, words`` (the piece within its document), ``turn`` (0 the first time that its source is
+    gone through, then 1) and ``shard``, the part of the output that takes it.  Rows without words give no piece.
+    """
+    counts = staged(shard_counts(sources, block, shard))
+    slots = spread(counts, "source", "shard").select("source", "blocks", "shard", F.explode(
+        F.sequence(F.col("ahead"), F.col("ahead") + F.col("n") - 1)).alias("k"))
+    turn = F.floor(F.col("k") / F.col("blocks"))
     slots = slots.select(
-        F.col("source").alias("_source"), turn.cast("int").alias("turn"), at.alias("at"),
+        F.col("source").alias("_source"), turn.cast("int").alias("turn"), "shard",
         permuted(F.col("k") % F.col("blocks"), F.col("blocks"), F.col("source"), turn).alias("_block"))
-    slots = slots.select("_source", "_block", "turn", F.floor(F.col("at") / shard).alias("shard"),
-                         (F.col("at") % shard).cast("int").alias("place"))
 
+    sizes = staged(counts.select(F.col("source").alias("_source"), F.col("block").alias("width")).distinct())  # one row per source
     end = F.col("first") + F.col("size")
-    cut = laid_out(rows).where("size > 0").select("row", "source", "first", end.alias("end"), F.explode(F.sequence(
-        F.floor(F.col("first") / block), F.floor((end - 1) / block))).alias("block"))
-    start = F.greatest(F.col("first"), F.col("block") * block)
+    laid = laid_out(rows).where("size > 0").join(sizes, F.col("source").eqNullSafe(F.col("_source")))
+    cut = laid.select("row", "source", "width", "first", end.alias("end"), F.explode(F.sequence(
+        F.floor(F.col("first") / F.col("width")), F.floor((end - 1) / F.col("width")))).alias("block"))
+    start = F.greatest(F.col("first"), F.col("block") * F.col("width"))
     pieces = cut.select("row", "source", "block", (start - F.col("first")).alias("start"), (
-        F.least(F.col("end"), (F.col("block") + 1) * block) - start).alias("words"))
+        F.least(F.col("end"), (F.col("block") + 1) * F.col("width")) - start).alias("words"))
     # the planner can't tell how many slots the sources make, so it must not broadcast them
     return pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))).select(
-        "row", "start", "words", "turn", "shard", "place")
+        "row", "start", "words", "turn", "shard")
 
 
 def source_sizes(rows: DataFrame) -> DataFrame:
@@ -127,10 +147,10 @@ def mixed_documents(docs: DataFrame, block: int = 512) -> DataFrame:
     Each turn in which the mix takes words of a document gives one row for every unbroken run of them: that passage of
     the text as it is, white space included.  ``n_chars``, if there, is kept true.
     """
-    rows = staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
+    rows = staged(docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row"),
                               word_count("text").alias("size")))
     sized = rows.select("row", "doc.doc_id", "doc.source", "size")
-    pieces = mix(sized, targets(source_sizes(sized)), block)
+    pieces = mix(sized, staged(targets(source_sizes(sized))), block)
     taken = pieces.groupBy("row", "turn").agg(F.sum("words").alias("held"), F.array_sort(F.collect_list("start")).alias("starts"),
                                               F.array_sort(F.collect_list(F.col("start") + F.col("words"))).alias("ends"))
     # a run starts where no piece ends, and ends where none starts

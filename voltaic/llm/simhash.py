@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.llm.common import connected, documents, staged, text_slices
+from voltaic.llm.common import connected, documents, quoted, staged, text_slices
 
 BITS = 64
 SEED = 42
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
 
 def one_per_group(docs: DataFrame, words: int, distance: int) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest ``doc_id``."""
-    rows = staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
+    rows = staged(docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row"),
                               fingerprint_of(F.col("text"), words).alias("fp")))
     ids = rows.select("doc.doc_id", "row", "fp")
     kept = ids.join(groups_of(ids, distance), "fp").groupBy("group").agg(F.min_by("row", F.struct(
