@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from rows import no_documents, odd_documents, save
 
@@ -50,7 +51,29 @@ def test_held_out_quality(spark, corpus):
 def test_held_out_toxicity(spark, corpus):
     got = toxicity.score_toxicity(spark, corpus).toPandas()
     assert got.held_out.any() and (got.toxic == [i % 7 == 0 for i in got.doc_id]).all()
-    assert (got.insult > 0.5).equals(got.toxic)
+    assert (got[["category_1", "category_2", "category_3"]].max(axis=1) > 0.5).equals(got.toxic)
+
+
+def test_terms_that_occur_together_form_a_category():
+    rng = np.random.default_rng(0)
+    kind = rng.integers(0, 3, 300)  # made-up texts: each kind has four terms of its own, of which a text holds some
+    x = np.zeros((300, 12))
+    for i, k in enumerate(kind):
+        x[i, 4 * k + rng.choice(4, 2, replace=False)] = 1
+    group = toxicity.term_groups(x, 3)
+    assert [len(set(group[i:i + 4])) for i in (0, 4, 8)] == [1, 1, 1] and len(set(group)) == 3
+
+
+def test_a_later_model_uses_the_earlier_probability():
+    rng = np.random.default_rng(1)
+    x = (rng.random((900, 6)) < 0.3).astype(float)
+    first = (x[:, :5].sum(axis=1) >= 2).astype(float)
+    second = np.where(rng.random(900) < 0.95, first, 1 - first)  # the same kind of text, with a few labels turned over
+    weights = toxicity.fit_chain(x, np.column_stack([first, second]), np.arange(900) % 3)
+    assert len(weights[1]) == len(weights[0]) + 1 and weights[1][-1] > 1
+    chain = toxicity.Chain(["a", "toxic"], list("uvwxyz"), weights)
+    without = toxicity.Chain(["a", "toxic"], list("uvwxyz"), [weights[0], np.append(weights[1][:-1], 0.0)])
+    assert toxicity.chances(["u v"], chain)[0, 1] > toxicity.chances(["u v"], without)[0, 1] + 0.1
 
 
 @pytest.mark.parametrize("make", [odd_documents, no_documents])

@@ -6,6 +6,9 @@ later model learns how far to trust them on texts that the earlier models never
 
 Terms are words and word beginnings, chosen by how much more often they occur in toxic training texts.  A term is
 passed over if a beginning of it was chosen that is as rare in clean texts, so an inflected word takes one place.
+
+The labels only say toxic or not.  Categories are learned from the toxic texts themselves: telling terms that occur
+together form a group, and a toxic text belongs to the category of every group that it holds a term of.
 """
 
 from __future__ import annotations
@@ -27,13 +30,7 @@ STEMS = (4, 5, 6, 7, 8)  # lengths of the word beginnings that count as terms
 TERMS = 256
 TRAINING_ROWS = 20_000  # bound of the labelled sample that the chain is fitted on
 FOLDS = 3
-
-#: Words that tell the categories of a text marked toxic apart; the labels only say toxic or not.
-CATEGORIES = {
-    "insult": ["idiot", "moron", "stupid", "clown", "loser"],
-    "contempt": ["pathetic", "worthless"],
-    "disgust": ["trash", "scum", "disgusting"],
-}
+CATEGORIES = 3  # kinds of toxic text that are told apart
 
 
 @dataclass(frozen=True)
@@ -81,6 +78,26 @@ def fit_chain(x: np.ndarray, y: np.ndarray, part: np.ndarray) -> list[np.ndarray
     return weights
 
 
+def term_groups(x: np.ndarray, groups: int) -> np.ndarray:
+    """Group of each term (column) of the toxic texts ``x``, by k-means over which terms occur together.
+
+    The first centre is the most frequent term, each further one the term that is least like all centres so far.
+    """
+    together = x.T @ x
+    together /= np.maximum(np.linalg.norm(together, axis=1, keepdims=True), 1e-12)
+    centres = together[[np.argmax(x.sum(axis=0))]]
+    while len(centres) < min(groups, len(together)):
+        centres = np.vstack([centres, together[np.argmin((together @ centres.T).max(axis=1))]])
+    group = np.argmax(together @ centres.T, axis=1)
+    for _ in range(50):
+        sums = np.stack([together[group == k].sum(axis=0) for k in range(len(centres))])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+        before, group = group, np.argmax(together @ centres.T, axis=1)
+        if (group == before).all():
+            break
+    return group
+
+
 def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     toxic, clean = Counter(), Counter()
     for rows in batches:
@@ -122,31 +139,32 @@ def matrix(texts: list[str], terms: list[str]) -> np.ndarray:
     return x
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: dict[str, list[str]] = CATEGORIES, limit: int = TRAINING_ROWS) -> Chain:
-    """Fit a chain on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``: the categories, then ``toxic`` itself.
+def train(docs: DataFrame, labels: DataFrame, categories: int = CATEGORIES, limit: int = TRAINING_ROWS) -> Chain:
+    """Fit a chain on ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``: learned categories, then ``toxic`` itself.
 
-    At most ``limit`` labelled documents are used.  Where no term tells toxic ones apart, the chain is empty and
-    scores 0.
+    At most ``limit`` labelled documents are used.  Where no term tells toxic ones apart, as in an empty table, the chain is
+    empty and scores 0.  Repeated rows count once.
     """
     rows = staged(labelled(docs, labels, "toxic", limit).withColumnRenamed("label", "toxic"))
     terms = telling_terms(rows)
-    names = [*categories, "toxic"]
+    names = [*(f"category_{k + 1}" for k in range(categories)), "toxic"]
     if not terms:
         return Chain(names, [], [])
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            texts = part["text"].tolist()
-            marks = [[int(t == 1 and not terms_of(x).isdisjoint(words)) for words in categories.values()] + [int(t)]
-                     for x, t in zip(texts, part["toxic"])]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "held": [np.flatnonzero(r) for r in matrix(texts, terms)], "marks": marks})
+            held = [np.flatnonzero(r) for r in matrix(part["text"].tolist(), terms)]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "held": held, "toxic": part["toxic"]})
 
-    seen = rows.mapInPandas(gathered, "doc_id long, held array<int>, marks array<int>").toPandas()  # at most limit rows
+    seen = rows.mapInPandas(gathered, "doc_id long, held array<int>, toxic int").toPandas()  # at most limit rows
     seen = seen.sort_values("doc_id", ignore_index=True)
     x = np.zeros((len(seen), len(terms)))
     for i, held in enumerate(seen["held"]):
         x[i, np.asarray(held, int)] = 1
-    return Chain(names, terms, fit_chain(x, np.array(seen["marks"].tolist(), float), np.arange(len(x)) % FOLDS))
+    toxic = seen["toxic"].to_numpy(float)
+    group = term_groups(x[toxic == 1], categories)
+    marks = [toxic * x[:, group == k].any(axis=1) for k in range(categories)]
+    return Chain(names, terms, fit_chain(x, np.column_stack([*marks, toxic]), np.arange(len(x)) % FOLDS))
 
 
 def chances(texts: list[str], chain: Chain) -> np.ndarray:
