@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 1
 SHARD_TOKENS = 4_000_000
 KNOWN_WORDS = 500_000  # words whose ids a task remembers
 MAGIC = 0x31544D57  # "WMT1"
-PLAIN_LETTERS = [c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº"]
+PLAIN_LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha()]
 
 
 class TokenShard:
@@ -131,7 +131,7 @@ def shard_bytes(number: int, doc_ids: list[int | None], sizes: list[int], ids: n
     parts = [np.array([i or 0 for i in doc_ids], "<i8"), np.array([i is not None for i in doc_ids], bool),
              np.cumsum(np.array(sizes, "<i8"))]
     for level in range(bits):
-        ones = (ids >> (bits - 1 - level) & 1).astype(bool)
+        ones = (ids & ids.dtype.type(1 << (bits - 1 - level))) != 0
         packed = np.packbits(ones, bitorder="little")
         parts.append(np.pad(packed, (0, -len(packed) % 8)))
         ids = np.concatenate([ids[~ones], ids[ones]])
@@ -156,27 +156,28 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
         self.bits, self.dtype = size.bit_length(), "<u2" if size <= 1 << 16 else "<u4"
+        self.code = [i.to_bytes(np.dtype(self.dtype).itemsize, "little") for i in range(size)]
         self.model = self.tokenizer.model
         bytewise = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {ord(c): bytewise.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(c))[0][0] for c in PLAIN_LETTERS}
-        self.plain = re.compile(f"([{''.join(PLAIN_LETTERS)}]+)([.,;:!?]*)").fullmatch
-        self.marks: dict[str, list[int]] = {"": []}
+        self.plain = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
-    def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def encode(self, text: bytes) -> bytes:
+        ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return b"".join([self.code[i] for i in ids])
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if found := self.plain(text):
-            letters, marks = found.groups()
-            if marks not in self.marks:
-                self.marks[marks] = self.encode(marks)
-            ids = [t.id for t in self.model.tokenize(letters.translate(self.letters))] + self.marks[marks]
+        stem = word.rstrip(b".,;:!?").lower()  # of A-Z only
+        letters = stem.decode("utf-8", "replace")
+        if not (stem.isalpha() or self.plain(letters)):
+            found = self.encode(word)
+        elif stem != word:
+            found = self[stem] + (self[word[len(stem):]] if len(stem) < len(word) else b"")
         else:
-            ids = self.encode(text)
+            found = b"".join([self.code[t.id] for t in self.model.tokenize(letters.translate(self.letters))])
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[word] = found = np.array(ids, self.dtype).tobytes()
+        self[word] = found
         return found
 
     def text(self, text: bytes | None) -> bytes:
