@@ -318,6 +318,15 @@ def _checks(table: str):
     return []
 
 
+def _repeats(df: DataFrame, column: str) -> DataFrame:
+    """One row ``n``: rows beyond the first of each value, and all rows without one.
+
+    Counted apart from the other rules, so that only this column is shuffled and none of their counters with it.
+    """
+    sizes = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    return sizes.agg(F.coalesce(F.sum(F.col("rows") - F.col(column).isNotNull().cast("int")), F.lit(0)).cast("bigint").alias("n"))
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking NOT NULL, CHECK, enum, primary-key and UNIQUE rules, per table and rule (zeros kept)."""
     parts = []
@@ -332,11 +341,9 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             if c in df.columns:
                 rules.append(("enum", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(allowed))))
         key = STORED_COLUMNS[table][0]
-        rules.append(("primary_key", key, F.count(F.lit(1)) - F.count_distinct(F.col(key))))
+        unique = [("primary_key", key)]
         if table == "vehicles" and "registration_number" in df.columns:
-            rules.append(
-                ("unique", "registration_number", F.count(F.lit(1)) - F.count_distinct(F.col("registration_number")))
-            )
+            unique.append(("unique", "registration_number"))
         one = df.agg(*[e.cast("bigint").alias(f"c{i}") for i, (_, _, e) in enumerate(rules)])
         exploded = one.select(
             F.explode(
@@ -349,6 +356,8 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             ).alias("r")
         )
         parts.append(exploded.select(F.lit(table).alias("table_name"), "r.rule", "r.column_name", "r.n"))
+        parts += [_repeats(df, c).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), "n")
+                  for rule, c in unique]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -9,6 +9,7 @@ error findings are enriched and kept as typed tables.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +21,24 @@ from voltaic.sources.tables import STORED_TYPES
 
 
 def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV with every column as text, whitespace kept, empty fields NULL."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    """A headered CSV with every column as text, whitespace kept, empty fields NULL.
+
+    Fields may hold line breaks within quotes.  Only the files that have some, which shows in lines with an odd number of
+    quotes, are read whole by one task each; all others are split over many.
+    """
+
+    def read(paths: str | list[str], whole: bool) -> DataFrame:
+        options = {"header": True, "inferSchema": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                   "encoding": "UTF-8", "escape": '"', "multiLine": whole}
+        return spark.read.options(**options).csv(paths)
+
+    lines = spark.read.text(path).where(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1)
+    broken = [writers.qualified(spark, unquote(r[0])) for r in lines.select("_metadata.file_path").distinct().collect()]
+    if not broken:
+        return read(path, False)
+    others = sorted({writers.qualified(spark, unquote(f)) for f in spark.read.text(path).inputFiles()} - set(broken))
+    parts = [read(broken, True)] + ([read(others, False)] if others else [])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def coerce_numeric(df: DataFrame, dataset: str) -> DataFrame:
