@@ -3,7 +3,7 @@ WITH f AS (
     SELECT *, row_number() OVER (PARTITION BY station_id, forecast_date ORDER BY created_at DESC, forecast_id) AS rn
     FROM daily_demand_forecasts WHERE model_version = 'gbt_v2.4'
   ) x WHERE rn = 1 AND forecast_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-07'
-), dem AS (SELECT station_id, CAST(ceil(sum(predicted_swaps)) AS BIGINT) AS expected_demand FROM f GROUP BY 1),
+), dem AS (SELECT station_id, CAST(ceil(round(sum(predicted_swaps), 6)) AS BIGINT) AS expected_demand FROM f GROUP BY 1),
 balance AS (
   SELECT s.station_id, s.name, s.latitude, s.longitude, s.inventory_count,
          CAST(coalesce(dem.expected_demand, 0) AS BIGINT) AS expected_demand,
