@@ -46,3 +46,29 @@ def test_plan_is_close_to_the_volume_bound(low, high, count, most):
 def test_two_halves_share_a_sequence():
     counts = np.bincount([600] * 50 + [424] * 50, minlength=1025)
     assert sum(n for _, n in packing.solve(counts, 1024)) == 50
+
+
+def best_fit(lengths: np.ndarray, room: int) -> int:
+    """Sequences that longest-first best fit needs."""
+    with_room = np.zeros(room + 1, np.int64)  # sequences by the room they have left
+    for length in np.sort(lengths)[::-1]:
+        fits = np.flatnonzero(with_room[length:])
+        free = length + fits[0] if len(fits) else room
+        with_room[free] -= len(fits) > 0
+        with_room[free - length] += 1
+    return int(with_room.sum())
+
+
+@pytest.mark.parametrize("low, high, count", [(1, 1024, 20_000), (200, 700, 3_000), (100, 900, 60), (1, 1024, 1_000)])
+def test_program_needs_no_more_sequences_than_best_fit(low, high, count):
+    lengths = np.random.default_rng(11).integers(low, high, count)
+    used = packing.solve(np.bincount(lengths, minlength=1025), 1024)
+    assert sum(n for _, n in used) <= best_fit(lengths, 1024)
+
+
+def test_prices_prove_a_bound_that_no_packing_beats():
+    counts = np.bincount([600] * 50 + [500] * 10, minlength=1025)  # two of 600 never share a sequence
+    worth = packing.prices(counts, 1024, 8)
+    value, _ = packing.knapsack(worth, 1024)
+    bound = worth @ counts / value[1024]
+    assert counts @ np.arange(1025) / 1024 < bound <= sum(n for _, n in packing.solve(counts, 1024))

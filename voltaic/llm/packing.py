@@ -2,10 +2,10 @@
 
 Only the histogram of piece lengths matters for that, and it has one entry per length whatever the corpus's size.
 The configuration linear program over it asks how often to use each way of filling a sequence.  Multiplicative
-weights solve it: lengths that are behind weigh more, and a knapsack by dynamic programming finds the filling worth
-most.  Whole uses are kept, and the program is solved again for the pieces that rounding leaves, as long as that
-places at least half of them; best fit packs the rest.  The plan, a list of fillings, goes to all executors, where
-every piece finds its place from its rank among the pieces of its length.
+weights find its prices, one for each length: lengths that are behind get dearer, and a knapsack by dynamic programming
+finds the filling worth most.  Rounding turns them into whole sequences, each the best filling at these prices from the
+pieces that are left.  The plan, a list of fillings, goes to all executors, where every piece finds its place from its
+rank among the pieces of its length.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from voltaic.llm.common import documents, staged
 LENGTH = 1024
 END_OF_TEXT = 2
 ROUNDS, RATE = 25, 0.1  # of the multiplicative weights
-WORTHWHILE = 0.5  # least share of the pieces left that a solution has to place for the program to be solved again
+SCRAPS = (8, 64)  # tokens of room that are better left free than filled with one more piece: both are tried
 SPREAD = 1024  # parts that the pieces of one length are numbered in
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -53,11 +53,11 @@ def _key(length: np.ndarray, rank: np.ndarray) -> np.ndarray:
 
 
 def knapsack(worth: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
-    """Most worth of pieces in every room up to ``room``, and the length of the last piece there (0: none)."""
+    """Most worth of pieces in every room up to ``room``, and the length of one piece of that filling (0: none)."""
     lengths = np.flatnonzero(worth > 0)
     value, last = np.zeros(room + 1), np.zeros(room + 1, np.int64)
     for c in range(1, room + 1):
-        value[c] = value[c - 1]
+        value[c], last[c] = value[c - 1], last[c - 1]
         fits = lengths[: np.searchsorted(lengths, c, "right")]
         if len(fits):
             sums = value[c - fits] + worth[fits]
@@ -67,70 +67,57 @@ def knapsack(worth: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
     return value, last
 
 
-def filled(first: int, room: int, last: np.ndarray) -> tuple[int, ...]:
+def prices(counts: np.ndarray, room: int, scrap: int, rounds: int = ROUNDS) -> np.ndarray:
+    """What a piece of each length should pay of a sequence: near-optimal prices of the configuration program.
+
+    If no filling is worth more than one sequence, all pieces together prove how many sequences any packing needs.
+    Multiplicative weights look for the prices that prove most.  In each round the filling worth most at the present
+    prices serves every length that is behind, and lengths served more than their share get cheaper.
+    """
+    length = np.arange(room + 1)
+    present = np.flatnonzero(counts)
+    start = np.where(counts > 0, np.maximum(length - scrap, length / room), 0.0)
+    now, best, proven, done = start, start, 0.0, np.zeros(room + 1)
+    for r in range(1, rounds + 1):
+        value, last = knapsack(now, room)
+        if now @ counts > proven * value[room]:
+            best, proven = now, now @ counts / value[room]
+        for first in present[::-1]:
+            if done[first] < r:
+                held = np.bincount(filled(int(first), room, last), minlength=room + 1)
+                of = np.flatnonzero(held)
+                times = min((r - done[first]) * counts[first] / held[first], ((r + 1 - done[of]) * counts[of] / held[of]).min())
+                done[of] += max(times, 0.0) * held[of] / counts[of]
+        now = start * np.exp(RATE * (r - done))
+    return best
+
+
+def filled(first: int, room: int, last: np.ndarray) -> list[int]:
     """Lengths of the best filling of ``room`` that holds a piece of length ``first``."""
-    lengths, c = [first], room - first
-    while c > 0:
-        if last[c]:
-            lengths.append(int(last[c]))
-        c -= last[c] or 1
-    return tuple(sorted(lengths))
+    lengths, free = [first], room - first
+    while last[free]:
+        lengths.append(int(last[free]))
+        free -= last[free]
+    return lengths
 
 
-def fractional(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> dict[tuple[int, ...], float]:
-    """How often to use each filling of a sequence, in fractions, for ``counts[length]`` pieces.
+def rounded(counts: np.ndarray, room: int, worth: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Whole sequences at the program's prices: fillings and how often to use each.
 
-    In each round every length that is behind is served by the best filling around it, at the weights of that
-    round; lengths served since weigh less in the next.
+    The longest piece left is joined by those pieces left that are worth most, and this filling is used as often as
+    they last.
     """
-    share = np.arange(room + 1) / room
-    base = np.where(counts > 0, share + (share > 0.5) / 2, 0.0)  # long pieces are the hardest to place
-    worth, done, uses = base, np.zeros(room + 1), {}
-    for r in range(1, rounds + 1):
-        _, last = knapsack(worth, room)
-        for length in np.flatnonzero(counts)[::-1]:
-            if done[length] < r:
-                filling = filled(int(length), room, last)
-                times = (r - done[length]) * counts[length] / filling.count(length)
-                times = min(times, *((r + 1 - done[n]) * counts[n] / filling.count(n) for n in set(filling)))
-                if times > 0:
-                    uses[filling] = uses.get(filling, 0.0) + times
-                    for n in filling:
-                        done[n] += times / counts[n]
-        worth = base * np.exp(RATE * (r - done))
-    return {filling: times / max(done.max(), rounds) for filling, times in uses.items()}
-
-
-def solve(counts: np.ndarray, room: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, int]]:
-    """Fillings of a sequence and how often to use each, so that all ``counts[length]`` pieces are placed."""
     left, used = counts.astype(np.int64), []
-    if left[room]:
-        used.append((np.bincount([room]), int(left[room])))
-        left[room] = 0
-    before = np.inf
-    while left.sum() < before * (1 - WORTHWHILE) and left.any():
-        before = left.sum()
-        for lengths, times in sorted(fractional(left, room, rounds).items(), key=lambda x: (-x[1], x[0])):
-            filling = np.bincount(lengths, minlength=room + 1)
-            held = filling > 0
-            whole = min(int(times), int((left[held] // filling[held]).min()))
-            if whole:
-                used.append((filling, whole))
-                left -= whole * filling
-    return used + best_fit(left, room)
-
-
-def best_fit(counts: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
-    """Start each sequence with the longest piece left and go on with the longest that fits."""
-    left, used = counts.copy(), []
+    _, last = knapsack(worth, room)
     while left.any():
-        filling, free = np.zeros(len(left), np.int64), room
-        while free:
-            fits = np.flatnonzero((left - filling)[: free + 1] > 0)
-            if not len(fits):
-                break
-            filling[fits[-1]] += 1
-            free -= fits[-1]
+        filling, free, length = np.zeros(room + 1, np.int64), room, np.flatnonzero(left)[-1]
+        while length:
+            filling[length] += 1
+            free -= length
+            length = last[free]
+            if length and filling[length] == left[length]:  # none of these is left
+                _, last = knapsack(np.where(left > filling, worth, 0.0), room)
+                length = last[free]
         held = filling > 0
         times = int((left[held] // filling[held]).min())
         used.append((filling, times))
@@ -138,6 +125,12 @@ def best_fit(counts: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
     return used
 
 
+def solve(counts: np.ndarray, room: int) -> list[tuple[np.ndarray, int]]:
+    """Fillings of a sequence and how often to use each, so that all ``counts[length]`` pieces are placed."""
+    plans = (rounded(counts, room, prices(counts, room, scrap)) for scrap in SCRAPS)
+    return min(plans, key=lambda used: sum(times for _, times in used))
+
+
 def plan_of(used: list[tuple[np.ndarray, int]]) -> Plan:
     """Lay the pieces of each filling end to end and number the sequences."""
     rank: dict[int, int] = {}
