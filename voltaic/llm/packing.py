@@ -107,16 +107,18 @@ def rounded(counts: np.ndarray, room: int, worth: np.ndarray) -> list[tuple[np.n
     The longest piece left is joined by those pieces left that are worth most, and this filling is used as often as
     they last.
     """
-    left, used = counts.astype(np.int64), []
-    _, last = knapsack(worth, room)
+    left, used, last = counts.astype(np.int64), [], np.zeros(0, np.int64)
     while left.any():
         filling, free, length = np.zeros(room + 1, np.int64), room, np.flatnonzero(left)[-1]
+        reach = min(room, room - length + room // 16)  # the room beside the longest piece, and some for shorter ones
+        if room - length >= len(last):
+            _, last = knapsack(np.where(left > 0, worth, 0.0), reach)
         while length:
             filling[length] += 1
             free -= length
             length = last[free]
             if length and filling[length] == left[length]:  # none of these is left
-                _, last = knapsack(np.where(left > filling, worth, 0.0), room)
+                _, last = knapsack(np.where(left > filling, worth, 0.0), reach)
                 length = last[free]
         held = filling > 0
         times = int((left[held] // filling[held]).min())
