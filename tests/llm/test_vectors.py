@@ -57,6 +57,16 @@ def test_nearest_are_found_in_order(table, spark):
         assert own.score.to_numpy() == pytest.approx(score[q][want], abs=1e-12)
 
 
+def test_each_tile_meets_each_group_of_queries_once(table, monkeypatch):
+    df, x = table
+    monkeypatch.setattr(nearest, "TILE", 64 * 24)  # 64 vectors in a task
+    got = nearest.nearest(df, df, 5).orderBy("query_id", "rank").toPandas()
+    score = cosines(x)
+    np.fill_diagonal(score, -2)
+    assert len(got) == 5 * len(x)
+    assert got.score.to_numpy() == pytest.approx(-np.sort(-score)[:, :5].ravel(), abs=1e-12)
+
+
 def test_recall_on_many_vectors(spark):
     x = np.random.default_rng(9).normal(size=(4000, 32)).astype("f4")
     df = spark.createDataFrame([(i, [float(v) for v in r], 0) for i, r in enumerate(x)], ROWS)

@@ -33,9 +33,9 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
-def unit(vectors: pd.Series) -> np.ndarray:
+def unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
     """Vectors of one length as rows of length 1, in double precision."""
-    x = np.array(vectors.tolist(), np.float64)
+    x = np.array(vectors if isinstance(vectors, np.ndarray) else vectors.tolist(), np.float64)
     x /= np.abs(x).max(1, keepdims=True)
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
