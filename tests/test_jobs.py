@@ -96,6 +96,14 @@ def test_refresh_marts_rows_and_rerun(spark, sf0001):
     assert got.count() == catalog.battery_revenue_ranking(spark, sf0001).count()
 
 
+def test_a_partition_folder_gets_one_file_whatever_the_number_of_tasks(spark):
+    base = scratch()
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "cast(id % 5 as int) as part")
+    assert writers.write_parquet(rows, f"{base}/t", ["part"]) == 400
+    written = spark.read.parquet(f"{base}/t")
+    assert written.count() == 400 and len(written.inputFiles()) == 5
+
+
 def test_stopped_rerun_leaves_the_published_set_whole(spark):
     target = scratch()
     old = {n: spark.createDataFrame([(1,)], "x int") for n in ("a", "b")}
@@ -152,6 +160,16 @@ def test_stream_daily_counts_match_batch(spark, sf0001):
     assert got.exceptAll(exp.select(*got.columns)).count() == 0
 
 
+def test_stream_daily_counts_write_one_file_a_day(spark):
+    base = scratch()
+    totals = spark.range(0, 60, 1, 8).selectExpr(
+        "cast(id as string) as station_id", "date_add(date'2025-01-01', cast(id % 3 as int)) as swap_date",
+        "id as attempts", "id as successes", "cast(id as double) as revenue")
+    swap_stream.merge_day_totals(totals, f"{base}/counts", 0)
+    written = swap_stream.read_day_totals(spark, f"{base}/counts")
+    assert written.count() == 60 and len(written.inputFiles()) == 3
+
+
 def test_stream_daily_counts_merge_across_batches(spark, sf001):
     src = _split_events(spark, sf001)
     base = scratch()
