@@ -37,3 +37,8 @@ def test_no_cartesian_product_or_python(spark, sf0001, name):
 def test_window_start_reaches_the_scan(spark, sf0001, name):
     text = plan_text(getattr(catalog, name)(spark, sf0001))
     assert "GreaterThanOrEqual(timestamp," in text
+
+
+def test_orphan_check_shuffles_counted_values_only(spark, sf0001):
+    """A join would be moved below the counting and then sort every event."""
+    assert "Join" not in plan_text(catalog.find_orphans(spark, sf0001))
