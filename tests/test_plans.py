@@ -42,3 +42,10 @@ def test_window_start_reaches_the_scan(spark, sf0001, name):
 def test_orphan_check_shuffles_counted_values_only(spark, sf0001):
     """A join would be moved below the counting and then sort every event."""
     assert "Join" not in plan_text(catalog.find_orphans(spark, sf0001))
+
+
+def test_report_reads_only_the_events_of_its_indicators(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(catalog.report, "report_tables", lambda spark, swaps, *others: swaps)
+    swaps = catalog.report_tables(spark, sf0001)
+    assert "GreaterThanOrEqual(timestamp," in plan_text(swaps)
+    assert swaps.columns == ["event_id", "timestamp", "outcome", "revenue_inr"]
