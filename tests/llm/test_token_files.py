@@ -33,6 +33,15 @@ def test_words_encode_like_whole_texts(plain):
         assert np.frombuffer(words.text(text.encode()), words.dtype).tolist() == plain(text)[:-1]
 
 
+def test_only_the_marks_after_letters_are_split(plain):
+    words, split = tf.WordIds(PATH), []
+    encode = words.encode
+    words.encode = lambda word: split.append(word) or encode(word)
+    text = "wort### Maß$$$ wort%&* naïve### x###"
+    assert np.frombuffer(words.text(text.encode()), words.dtype).tolist() == plain(text)[:-1]
+    assert split == [b"###", b"$$$", b"%&*"]
+
+
 @pytest.mark.parametrize("n, size", [(1, 5), (64, 2), (1000, 300), (130, 1)])
 def test_shard_answers_equal_a_plain_search(n, size):
     ids = np.random.default_rng(n).integers(0, size, n).astype("<u2")

@@ -31,6 +31,7 @@ END_OF_DOCUMENT = 1
 SHARD_TOKENS = 4_000_000
 KNOWN_WORDS = 500_000  # words whose ids a task remembers
 MAGIC = 0x31544D57  # "WMT1"
+CLOSING = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # marks that the split pattern parts from the letters before them
 PLAIN_LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha()]
 
 
@@ -167,7 +168,7 @@ class WordIds(dict):
         return b"".join([self.code[i] for i in ids])
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,;:!?").lower()  # of A-Z only
+        stem = word.rstrip(CLOSING).lower()  # of A-Z only
         letters = stem.decode("utf-8", "replace")
         if not (stem.isalpha() or self.plain(letters)):
             found = self.encode(word)
