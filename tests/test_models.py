@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,25 @@ def test_station_with_40_days_is_forecast_and_backtested(spark):
     assert found.count() == 7 and forecast.backtest(series).count() == 1
 
 
+def test_stations_are_fitted_a_few_at_a_time_and_whole():
+    rows = pd.DataFrame({"station_id": np.repeat([f"s{i}" for i in range(8)], 5), "day": np.tile(np.arange(5), 8)})
+    for size in (3, 5, 12, 40):  # however the rows are cut into batches
+        found = list(forecast._whole_stations(rows.iloc[i:i + size] for i in range(0, 40, size)))
+        assert [len(few) for few in found] == [6, 2]
+        assert [(own["station_id"].unique().tolist(), own["day"].tolist()) for few in found for own in few] == [
+            ([f"s{i}"], [0, 1, 2, 3, 4]) for i in range(8)]
+
+
+def test_stations_fitted_together_are_forecast_as_if_alone(spark):
+    start = dt.date(2025, 12, 31)
+    rows = [(f"s{i}", start - dt.timedelta(days=d), (d * (i + 3)) % 11) for i, n in enumerate((33, 40, 70, 150)) for d in range(1, n + 1)]
+    series = spark.createDataFrame(rows, "station_id string, date date, daily_swaps bigint").coalesce(1)
+    together = forecast.forecast_demand(series).collect()
+    alone = [r for i in range(4) for r in forecast.forecast_demand(series.where(F.col("station_id") == f"s{i}")).collect()]
+    assert len(together) == 28 and sorted(map(str, together)) == sorted(map(str, alone))
+    assert {r.station_id for r in together if r.mae is None} == {"s0"}  # too short for a fold
+
+
 def test_backtest_alone_equals_the_metrics_of_the_forecast(spark, sf0001):
     with_forecast = forecast.backtest_metrics(catalog.forecast_demand(spark, sf0001))
     assert sorted(with_forecast.collect()) == sorted(catalog.backtest_metrics(spark, sf0001).collect())
